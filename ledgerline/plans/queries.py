@@ -8,11 +8,14 @@ its result is reproducible; the operators underneath take any ``RunParams``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators import bronze as B
+from ledgerline.operators import checks as C
 from ledgerline.operators import gold as G
 from ledgerline.params import DEFAULT_RUN_TS, RunParams
 from ledgerline.plans import layers as L
+from ledgerline.sources.raw import ACCEPTED_PAYMENT_METHODS
 
 PARAMS = RunParams(run_ts=DEFAULT_RUN_TS)
 
@@ -84,3 +87,137 @@ def seasonal_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.daily_revenue(L.enriched_from_raw(spark, base_dir, PARAMS), PARAMS)
+
+
+# ---------------------------------------------------------------------------
+# Data-quality checks bound to the warehouse tables.
+# ---------------------------------------------------------------------------
+
+
+def _silver(spark: SparkSession, base_dir: str) -> L.Tables:
+    return L.silver_from_raw(spark, base_dir, PARAMS)
+
+
+def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.check_not_null(_raw(spark, base_dir).sales, "order_id")
+
+
+def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.check_unique(_raw(spark, base_dir).sales, "order_id")
+
+
+def check_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.check_accepted_values(_raw(spark, base_dir).sales, "payment_method", ACCEPTED_PAYMENT_METHODS)
+
+
+def check_accepted_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.check_accepted_range(
+        _silver(spark, base_dir).product_category,
+        "margin_percent",
+        min_value=0,
+        max_value=100,
+        output_columns=["product_category_sk", "product_id", "category_id", "margin_percent"],
+    )
+
+
+def check_positive_amount(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.check_positive_amount(_silver(spark, base_dir).sales, "order_amount")
+
+
+def check_valid_fraction(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.check_valid_fraction(_silver(spark, base_dir).sales, "discount_applied")
+
+
+def check_no_future_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.check_no_future_dates(_silver(spark, base_dir).sales, "order_date", PARAMS.run_date)
+
+
+def check_values_not_blank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.check_values_not_blank(_silver(spark, base_dir).sales, "payment_method")
+
+
+def check_null_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.check_null_rate(_silver(spark, base_dir).sales, "order_amount", max_null_pct=0, min_row_threshold=1)
+
+
+def check_no_null_surrogate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.check_no_null_surrogate_keys(bronze_sales_fact(spark, base_dir), "order_id")
+
+
+def check_no_duplicate_surrogate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.check_no_duplicate_surrogate_keys(_silver(spark, base_dir).sales, "order_sk", "order_id")
+
+
+def check_grain_is_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.check_grain_is_unique(customer_segments(spark, base_dir), ["customer_id"])
+
+
+def check_no_orphan_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    silver = _silver(spark, base_dir)
+    return C.check_no_orphan_foreign_keys(
+        silver.sales, "product_id", silver.products, "product_id", model_label="sales_fact", ref_label="products"
+    )
+
+
+def check_join_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
+    silver = _silver(spark, base_dir)
+    return C.check_join_fanout(silver.sales, "product_sk", silver.product_category, "product_sk", max_multiplier=1.0)
+
+
+def check_no_model_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    first = _silver(spark, base_dir).sales
+    later = L.silver_increment(spark, base_dir, PARAMS, keep_extra_columns=False)
+    return C.check_no_model_overlap(
+        first, "order_id", later, "order_id", model_label="sales_fact", ref_label="the later batch"
+    )
+
+
+def check_metric_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    expected = F.col("order_amount") * (F.lit(1) - F.col("discount_applied"))
+    return C.check_metric_consistency(_silver(spark, base_dir).sales, "net_order_amount", expected, tolerance=0.01)
+
+
+def check_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.check_freshness(_silver(spark, base_dir).sales, "created_at", PARAMS.load_ts(), 24, 48)
+
+
+def check_row_count_match_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.check_row_count_match_by_date(
+        bronze_sales_fact(spark, base_dir),
+        C.lenient_period("order_date"),
+        _silver(spark, base_dir).sales,
+        "order_date",
+        date_part="day",
+        threshold_pct=0,
+    )
+
+
+def check_no_data_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.check_no_data_loss(
+        _silver(spark, base_dir).sales,
+        "order_date",
+        bronze_sales_fact(spark, base_dir),
+        C.lenient_period("order_date"),
+        date_part="day",
+        tolerance_pct=0,
+    )
+
+
+def check_sum_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.check_sum_threshold(
+        _silver(spark, base_dir).sales, "order_amount", "product_id", min_value=0, allow_zero=False
+    )
+
+
+def check_sum_deviation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return C.check_sum_deviation(
+        _silver(spark, base_dir).sales,
+        "order_amount",
+        "product_id",
+        date_col="order_date",
+        max_pct_deviation=50,
+        lookback_periods=30,
+        date_part="month",
+        min_value=0,
+        allow_zero=False,
+    )
