@@ -10,12 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions import lenient_timestamp, validate_window
 from ledgerline.operators import bronze as B
 from ledgerline.operators import checks as C
 from ledgerline.operators import gold as G
+from ledgerline.operators import incremental as I
+from ledgerline.operators import silver as S
 from ledgerline.params import DEFAULT_RUN_TS, RunParams
 from ledgerline.plans import layers as L
-from ledgerline.sources.raw import ACCEPTED_PAYMENT_METHODS
+from ledgerline.plans import pipeline as P
+from ledgerline.plans.store import TableStore, run_folder
+from ledgerline.sources.raw import ACCEPTED_PAYMENT_METHODS, read_table
 
 PARAMS = RunParams(run_ts=DEFAULT_RUN_TS)
 
@@ -221,3 +226,99 @@ def check_sum_deviation(spark: SparkSession, base_dir: str) -> DataFrame:
         min_value=0,
         allow_zero=False,
     )
+
+
+# ---------------------------------------------------------------------------
+# Loads and whole runs. Each job writes into a new warehouse folder under the
+# session's shared folder (``spark.checkpoint.dir``) and returns what it stored.
+# ---------------------------------------------------------------------------
+
+NEXT_RUN_TS = "2025-01-07 06:00:00"
+
+
+def _store(spark: SparkSession, label: str) -> TableStore:
+    return TableStore(spark, run_folder(spark, label))
+
+
+def _increment_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, L.INCREMENT_TABLE_NAME)
+
+
+def full_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.full_build(_raw(spark, base_dir), _store(spark, "full_build"), PARAMS).tables
+
+
+def check_suite_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.full_build(_raw(spark, base_dir), _store(spark, "check_suite"), PARAMS).checks
+
+
+def incremental_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = _store(spark, "incremental_build")
+    raw = _raw(spark, base_dir)
+    P.full_build(raw, store, PARAMS, run_checks=False)
+    return P.incremental_build(raw, _increment_raw(spark, base_dir), store, PARAMS.at(NEXT_RUN_TS)).tables
+
+
+def gold_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = _store(spark, "gold_refresh")
+    P.full_build(_raw(spark, base_dir), store, PARAMS, run_checks=False)
+    return P.gold_refresh(store, PARAMS.at("2025-01-06 07:00:00")).tables
+
+
+def daily_revenue_window_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    params = PARAMS.with_window("2024-06-01", "2024-06-30")
+    validate_window(params.start_date, params.end_date)
+    store = _store(spark, "daily_revenue_window")
+    P.build_silver(_raw(spark, base_dir), store, PARAMS)
+    return P.daily_revenue_window(store, params)
+
+
+def _store_with_first_sales(spark: SparkSession, base_dir: str, label: str) -> TableStore:
+    store = _store(spark, label)
+    store.replace({"sales_fact": silver_sales_fact(spark, base_dir)}, P.CLUSTER_BY, tag="first load")
+    return store
+
+
+def restart_after_stop(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = _store_with_first_sales(spark, base_dir, "restart_after_stop")
+    batch = _increment_raw(spark, base_dir)
+    P.merge_sales(batch, store, PARAMS.at(NEXT_RUN_TS))
+    return P.merge_sales(batch, store, PARAMS.at("2025-01-07 07:00:00"))
+
+
+def full_refresh_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = _store(spark, "full_refresh_write")
+    first = L.silver_increment(spark, base_dir, PARAMS, keep_extra_columns=True)
+    store.replace({"sales_fact": first}, tag="first contents")
+    store.replace({"sales_fact": silver_sales_fact(spark, base_dir)}, tag="replacement")
+    return store.read("sales_fact")
+
+
+def clustered_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    store = _store(spark, "clustered_write")
+    store.replace({"sales_fact": silver_sales_fact(spark, base_dir)}, {"sales_fact": ("order_date", "customer_id")})
+    return store.read("sales_fact")
+
+
+def _typed_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The later batch typed at the next run, identical raw rows counted once, no watermark filter."""
+    params = PARAMS.at(NEXT_RUN_TS)
+    raw = I.distinct_batch(_increment_raw(spark, base_dir))
+    return S.silver_sales_fact(B.bronze(raw, params), params, keep_extra_columns=True)
+
+
+def merge_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    return I.merge_upsert(silver_sales_fact(spark, base_dir), _typed_batch(spark, base_dir), "order_sk")
+
+
+def merge_schema_evolution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return I.merge_schema_evolution(silver_sales_fact(spark, base_dir), _typed_batch(spark, base_dir), "order_sk")
+
+
+def incremental_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    return I.incremental_filter(
+        _increment_raw(spark, base_dir),
+        silver_sales_fact(spark, base_dir),
+        lenient_timestamp("created_at"),
+        watermark_col="created_at",
+    )
