@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import lenient_timestamp, validate_window
+from ledgerline.operators import analytics as A
 from ledgerline.operators import bronze as B
 from ledgerline.operators import checks as C
 from ledgerline.operators import gold as G
@@ -20,6 +21,7 @@ from ledgerline.params import DEFAULT_RUN_TS, RunParams
 from ledgerline.plans import layers as L
 from ledgerline.plans import pipeline as P
 from ledgerline.plans.store import TableStore, run_folder
+from ledgerline.sources.landing import parse_landing_lines
 from ledgerline.sources.raw import ACCEPTED_PAYMENT_METHODS, read_table
 
 PARAMS = RunParams(run_ts=DEFAULT_RUN_TS)
@@ -322,3 +324,74 @@ def incremental_filter(spark: SparkSession, base_dir: str) -> DataFrame:
         lenient_timestamp("created_at"),
         watermark_col="created_at",
     )
+
+
+# ---------------------------------------------------------------------------
+# Landing files and further reports.
+# ---------------------------------------------------------------------------
+
+
+def csv_landing_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines = read_table(spark, base_dir, L.LANDING_LINES_TABLE_NAME)
+    parsed, quarantine = parse_landing_lines(lines)
+    store = _store(spark, "csv_landing_ingest")
+    store.replace({"raw_sales_landing": parsed, "landing_quarantine": quarantine}, tag="landing ingest")
+    return store.read("raw_sales_landing")
+
+
+def revenue_by_tier_and_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    silver = _silver(spark, base_dir)
+    enriched = L.enriched_view(silver)
+    return A.revenue_by_tier_and_category(enriched, G.customer_segments(enriched, silver.customers, PARAMS))
+
+
+def flagged_share_by_category_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.flagged_share_by_category_month(L.enriched_view(_silver(spark, base_dir)))
+
+
+def unmatched_sales_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _silver(spark, base_dir)
+    return A.unmatched_sales_impact(s.sales, s.products, s.product_category, s.customers)
+
+
+def recategorised_revenue_inflation(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _silver(spark, base_dir)
+    return A.recategorised_revenue_inflation(s.sales, s.product_category)
+
+
+def cancelled_customer_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _silver(spark, base_dir)
+    return A.cancelled_customer_orders(s.sales, s.customers)
+
+
+def late_rows_behind_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.late_rows_behind_watermark(_increment_raw(spark, base_dir), silver_sales_fact(spark, base_dir))
+
+
+def customer_email_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.customer_email_conflicts(silver_customers(spark, base_dir))
+
+
+def discontinued_products_still_selling(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _silver(spark, base_dir)
+    return A.discontinued_products_still_selling(s.sales, s.product_category, PARAMS.run_date)
+
+
+def payment_method_mapping_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.payment_method_mapping_audit(_raw(spark, base_dir).sales)
+
+
+def duplicate_order_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.duplicate_order_revenue(silver_sales_fact(spark, base_dir))
+
+
+def top_products_by_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.top_products_by_revenue(sales_enriched(spark, base_dir))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.approx_distinct_customers_by_month(silver_sales_fact(spark, base_dir))
+
+
+def approx_order_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.approx_order_amount_quantiles(sales_enriched(spark, base_dir))
