@@ -45,6 +45,7 @@ class TableNotFound(KeyError):
 class Snapshot:
     table_name: str
     path: str
+    commit_id: int | None = None
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -94,10 +95,21 @@ class TableStore:
         log = self.log().where(F.col("table_name") == table_name)
         if as_of_commit is not None:
             log = log.where(F.col("commit_id") <= as_of_commit)
-        row = log.orderBy(F.col("commit_id").desc()).select("path").first()
+        row = log.orderBy(F.col("commit_id").desc()).select("path", "commit_id").first()
         if row is None:
             raise TableNotFound(table_name)
-        return Snapshot(table_name, row["path"])
+        return Snapshot(table_name, row["path"], row["commit_id"])
+
+    def history(self, table_name: str, after_commit: int | None = None) -> list[Snapshot]:
+        """Committed snapshots of ``table_name``, oldest first (for append-only tables)."""
+        log = self.log().where(F.col("table_name") == table_name)
+        if after_commit is not None:
+            log = log.where(F.col("commit_id") > after_commit)
+        rows = log.orderBy("commit_id").select("path", "commit_id").collect()
+        return [Snapshot(table_name, r["path"], r["commit_id"]) for r in rows]
+
+    def has_tag(self, tag: str) -> bool:
+        return self.log().where(F.col("tag") == tag).limit(1).count() > 0
 
     def tags(self) -> list[str]:
         return [r["tag"] for r in self.log().select("tag").where(F.col("tag").isNotNull()).distinct().collect()]
