@@ -54,7 +54,7 @@ def revenue_by_category_monthly(enriched: DataFrame, params: RunParams) -> DataF
         F.col("units").cast("bigint").alias("total_units_sold"),
         rounded_mean("rev", "n_amount").alias("avg_order_value"),
         params.load_ts().alias("load_ts"),
-    ).orderBy(F.col("order_month").asc_nulls_last(), F.col("total_revenue").desc_nulls_first())
+    )
 
 
 def revenue_edge_cases(enriched: DataFrame, params: RunParams) -> DataFrame:
@@ -86,7 +86,7 @@ def revenue_edge_cases(enriched: DataFrame, params: RunParams) -> DataFrame:
         pct("orders_by_method", F.sum("orders_by_method").over(cell)).alias("pct_orders_by_payment"),
         pct("rev", F.sum("rev").over(cell)).alias("pct_revenue_by_payment"),
         params.load_ts().alias("load_ts"),
-    ).orderBy("order_month", "category_name", F.col("pct_revenue_by_payment").desc_nulls_first())
+    )
 
 
 def customer_totals(enriched: DataFrame) -> DataFrame:
@@ -154,7 +154,6 @@ def payment_analysis(enriched: DataFrame, params: RunParams) -> DataFrame:
             pct("total_orders", "all_orders").alias("pct_of_total_orders"),
             params.load_ts().alias("load_ts"),
         )
-        .orderBy(F.col("total_revenue").desc_nulls_first())
     )
 
 
@@ -239,7 +238,7 @@ def seasonal_patterns(enriched: DataFrame, params: RunParams) -> DataFrame:
         rounded_mean("sum_monthly", "n_monthly").alias("avg_monthly_revenue"),
         F.when(F.col("mean_exact") != 0, cv).cast("double").alias("coefficient_of_variation"),
         params.load_ts().alias("load_ts"),
-    ).orderBy("category_name", "order_month")
+    )
 
 
 def pct_raw(current: str, previous: str):
@@ -267,4 +266,4 @@ def daily_revenue(enriched: DataFrame, params: RunParams) -> DataFrame:
         F.col("total_orders").cast("bigint"),
         rounded_mean("rev", "n_amount").alias("avg_order_value"),
         params.load_ts().alias("load_ts"),
-    ).orderBy("order_date")
+    )

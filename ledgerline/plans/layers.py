@@ -33,8 +33,12 @@ class Tables:
 
 
 def load_raw(spark: SparkSession, base_dir: str) -> Tables:
-    """The four raw landing tables stored under ``base_dir``."""
-    return Tables(**{k: read_table(spark, base_dir, v) for k, v in RAW_TABLE_NAMES.items()})
+    """The four raw landing tables stored under ``base_dir``.
+
+    Only the sales table is spread over the task slots when its scan has too few
+    splits; the dimensions are small enough to be scanned as they are.
+    """
+    return Tables(**{k: read_table(spark, base_dir, v, spread=(k == "sales")) for k, v in RAW_TABLE_NAMES.items()})
 
 
 def bronze_layer(raw: Tables, params: RunParams) -> Tables:

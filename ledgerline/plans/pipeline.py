@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,8 +99,15 @@ def gold_frames(enriched: DataFrame, customers: DataFrame, params: RunParams) ->
     }
 
 
+# Independent tables of one layer are written by concurrent Spark jobs, so small
+# reports do not leave most task slots idle while each waits for its own job.
+MAX_CONCURRENT_WRITES = 4
+
+
 def _stage_all(store: TableStore, frames: Mapping[str, DataFrame]) -> dict[str, Snapshot]:
-    return {name: store.stage(name, df, CLUSTER_BY.get(name, ())) for name, df in frames.items()}
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_WRITES) as pool:
+        futures = {name: pool.submit(store.stage, name, df, CLUSTER_BY.get(name, ())) for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def _read_staged(store: TableStore, staged: Mapping[str, Snapshot]) -> dict[str, DataFrame]:
@@ -137,9 +145,6 @@ def full_build(raw: L.Tables, store: TableStore, params: RunParams, run_checks:
     written = {**silver, **_read_staged(store, gold_staged)}
     checks = None
     if run_checks:
-        full_enriched = L.enriched_view(
-            L.Tables(silver["sales_fact"], silver["customers"], silver["products"], silver["product_category"])
-        )
         bound = {
             "raw_sales_fact": raw.sales,
             "raw_customers": raw.customers,
@@ -149,7 +154,7 @@ def full_build(raw: L.Tables, store: TableStore, params: RunParams, run_checks:
             "bronze_customers": bronze.customers,
             "bronze_products": bronze.products,
             "bronze_product_category": bronze.product_category,
-            "sales_enriched": full_enriched,
+            "sales_enriched": enriched,
             **written,
         }
         checks = _materialise(store, check_suite_report(bound, params), "check_suite_report")

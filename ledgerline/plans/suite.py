@@ -8,12 +8,13 @@ silver tables, then ``sales_enriched`` and the gold reports.
 Row-level checks (not-null, range, fraction and future-date tests) of one table
 are fused into a single aggregate with one conditional count per instance, so
 each table is scanned once for all of them. Grouped checks run as their own
-aggregates. All results are unioned into one small report, computed by one action.
+aggregates. Instances run as concurrent jobs and the report holds one count each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -240,45 +241,43 @@ def _violations(check: str, table: str, column: str | None, args: dict, tables:
 
 
 def check_suite_report(tables: Mapping[str, DataFrame], params: RunParams,
-                       declared=DECLARED_CHECKS) -> DataFrame:
+                       declared=DECLARED_CHECKS, max_concurrent_jobs: int = 8) -> DataFrame:
     """One row per check instance: table, column, check, arguments, violations and status.
 
     ``violations`` counts the rows the check returns (violating rows for row-level
     checks, violating values or groups for grouped ones); ``status`` is ``pass``
-    when it is 0 and ``fail`` otherwise.
+    when it is 0 and ``fail`` otherwise. Instances run as concurrent Spark jobs;
+    each returns a single count, so only one number per instance reaches the driver.
     """
-    parts: list[DataFrame] = []
     fused: dict[str, list[tuple[int, str, str, dict]]] = {}
+    grouped: list[tuple[int, DataFrame]] = []
     for i, (table, column, check, args) in enumerate(declared):
         if check in ROW_LEVEL:
             fused.setdefault(table, []).append((i, column, check, args))
-            continue
-        v = _violations(check, table, column, args, tables, params)
-        parts.append(v.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(i).alias("instance"), "violations"))
-    for table, items in fused.items():
-        counts = tables[table].agg(
+        else:
+            grouped.append((i, _violations(check, table, column, args, tables, params)))
+
+    def fused_counts(table: str) -> dict[int, int]:
+        items = fused[table]
+        row = tables[table].agg(
             *[F.count_if(_row_condition(check, column, args, params)).alias(f"c{i}") for i, column, check, args in items]
-        )
-        pairs = ", ".join(f"{i}, c{i}" for i, _, _, _ in items)
-        parts.append(counts.selectExpr(f"stack({len(items)}, {pairs}) as (instance, violations)"))
+        ).first()
+        return {i: int(row[f"c{i}"]) for i, _, _, _ in items}
+
+    counts: dict[int, int] = {}
+    with ThreadPoolExecutor(max_workers=max_concurrent_jobs) as pool:
+        fused_jobs = [pool.submit(fused_counts, t) for t in fused]
+        grouped_jobs = {i: pool.submit(df.count) for i, df in grouped}
+        for job in fused_jobs:
+            counts.update(job.result())
+        for i, job in grouped_jobs.items():
+            counts[i] = int(job.result())
+
     spark = next(iter(tables.values())).sparkSession
-    meta = spark.createDataFrame(
-        [(i, t, c, k, repr(a) if a else None) for i, (t, c, k, a) in enumerate(declared)],
-        "instance int, table_name string, column_name string, check_name string, arguments string",
-    )
-    results = parts[0]
-    for p in parts[1:]:
-        results = results.unionByName(p)
-    results = results.select(F.col("instance").cast("int"), F.col("violations").cast("bigint"))
-    return (
-        meta.join(F.broadcast(results), "instance", "left")
-        .select(
-            "table_name",
-            "column_name",
-            "check_name",
-            "arguments",
-            "violations",
-            F.when(F.col("violations") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"),
-        )
-        .orderBy("table_name", "column_name", "check_name")
-    )
+    rows = [
+        (t, c, k, repr(a) if a else None, counts[i], "pass" if counts[i] == 0 else "fail")
+        for i, (t, c, k, a) in enumerate(declared)
+    ]
+    schema = ("table_name string, column_name string, check_name string, arguments string, "
+              "violations bigint, status string")
+    return spark.createDataFrame(rows, schema)

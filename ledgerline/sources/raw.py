@@ -50,6 +50,25 @@ def raw_schema(columns: tuple[str, ...]) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in columns])
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored as ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has task slots.
+
+    A Parquet row group is the smallest unit a scan can split, so a small export in
+    one row group would be typed by a single task. Only then are its rows
+    redistributed round-robin; a large input already has at least as many splits as
+    slots and is left alone, so no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read the Parquet table ``name`` stored as ``<base_dir>/<name>.parquet``.
+
+    With ``spread`` a scan with too few splits is redistributed over the task slots;
+    pass ``spread=False`` where the stored row order matters.
+    """
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_input(df) if spread else df
