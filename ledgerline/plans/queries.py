@@ -1,7 +1,7 @@
 """One job per named query, each a function of ``(spark, base_dir)``.
 
 ``base_dir`` is the folder holding the raw tables as ``<name>.parquet``. Every job
-runs at the reference run time ``2025-01-06 06:00:00`` with default parameters, so
+runs at the fixed run time ``2025-01-06 06:00:00`` with default parameters, so
 its result is reproducible; the operators underneath take any ``RunParams``.
 """
 

@@ -247,7 +247,7 @@ def check_suite_report(tables: Mapping[str, DataFrame], params: RunParams,
     ``violations`` counts the rows the check returns (violating rows for row-level
     checks, violating values or groups for grouped ones); ``status`` is ``pass``
     when it is 0 and ``fail`` otherwise. Instances run as concurrent Spark jobs;
-    each returns a single count, so only one number per instance reaches the driver.
+    each returns a single count, so only one number per instance reaches the Spark driver.
     """
     fused: dict[str, list[tuple[int, str, str, dict]]] = {}
     grouped: list[tuple[int, DataFrame]] = []
