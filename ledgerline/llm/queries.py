@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import html_extraction, language_id, line_dedup, piece_tokenizer, quality_rules, simhash, suffix_tree_lm
+from . import decontamination, html_extraction, language_id, line_dedup, paragraph_dedup, piece_tokenizer, quality_rules, repeated_strings, simhash, suffix_tree_lm
 from .common import held_out
 
 
@@ -58,3 +58,18 @@ def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents without the runs of lines that an earlier place in the corpus already holds."""
     return line_dedup.remove_repeated_lines(_table(spark, base_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item or an edited copy of one."""
+    return decontamination.find_contamination(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def repeated_strings_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur twice in the corpus."""
+    return repeated_strings.remove_repeated_strings(_table(spark, base_dir, "documents"), length=400)
+
+
+def near_copied_paragraphs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paragraphs of every document that equal or nearly equal an earlier one."""
+    return paragraph_dedup.near_copies(_table(spark, base_dir, "documents"))
