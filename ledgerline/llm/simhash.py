@@ -118,7 +118,8 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     else:
         near = near.select("fp", "place", F.col("fp").bitwiseOR(F.col("bit")).alias("middle"))
     least = near.groupBy("place", "middle").agg(F.min("fp").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    stars = near.join(least, ["place", "middle"]).select(F.col("fp").alias("a"), "b").where("a != b")
+    # Spark takes an exploded table for as small as it was before, and would broadcast it.
+    stars = near.join(least.hint("merge"), ["place", "middle"]).select(F.col("fp").alias("a"), "b").where("a != b")
     return pairs.union(stars).distinct()
 
 
