@@ -15,10 +15,11 @@ Every string of ``length`` bytes that occurs twice is found without comparing al
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -88,7 +89,7 @@ def prefix_intervals(lengths: list[int]) -> Iterator[tuple[int, int, int]]:
             stack.append((length, first))
 
 
-def maximal_repeats(before: list[bytes], after: list[bytes], length: int) -> Iterator[tuple[int, int, int]]:
+def maximal_repeats(before: Sequence[bytes], after: Sequence[bytes], length: int) -> Iterator[tuple[int, int, int]]:
     """Repeats of at least ``length`` bytes around a mark: which text, bytes before and bytes after the mark's start.
 
     ``before`` holds the bytes in front of each mark backwards, ``after`` those from the mark on.
@@ -157,27 +158,46 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, id_column: str =
     settled = settled.select("id", "hash", "place", F.lit(reach).alias("left"), F.lit(length).alias("right"))
 
     same_document = lambda a, b: F.col(f"{a}.id").eqNullSafe(F.col(f"{b}.id")) & (F.col(f"{a}.hash") == F.col(f"{b}.hash"))
-    asked = kinds.where("kinds > 1").groupBy("one.id", "one.hash").agg(F.collect_list(F.struct("mark", "one.place", "n")).alias("asked"))
-    # Rows that repeat id and text would give each of their surroundings twice.
+    asked = kinds.where("kinds > 1").groupBy("one.id", "one.hash").agg(F.collect_list(F.struct("mark", "one.place")).alias("asked"))
     fetched = chosen.alias("d").join(asked.alias("a"), same_document("d", "a")).select("d.id", "d.hash", "asked", "text")
 
     def surroundings(batches):
         for part in slices(batches, 3):
             texts = as_bytes(part.column(3))
-            found = [(row, x["mark"], x["place"], x["n"], texts[row][max(0, x["place"] - reach) : x["place"]][::-1], texts[row][x["place"] : x["place"] + length]) for row, asked in enumerate(part.column(2).to_pylist()) for x in asked]
+            found = [(row, x["mark"], x["place"], texts[row][max(0, x["place"] - reach) : x["place"]][::-1], texts[row][x["place"] : x["place"] + length]) for row, asked in enumerate(part.column(2).to_pylist()) for x in asked]
             ids = part.select([0, 1]).take(pa.array([f[0] for f in found], pa.int64()))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays([*ids.columns, *(pa.array([f[i + 1] for f in found], k) for i, k in enumerate(kinds))], ["id", "hash", "mark", "place", "n", "before", "after"])
-
-    def repeats(group: pd.DataFrame) -> pd.DataFrame:
-        found = list(maximal_repeats(group["before"].map(bytes).tolist(), group["after"].map(bytes).tolist(), length))
-        rows = group.iloc[[f[0] for f in found]]
-        rows = rows[["id", "hash", "place"]].assign(left=np.array([f[1] for f in found], np.int32), right=np.array([f[2] for f in found], np.int32))
-        return rows[(rows["left"] + rows["right"] >= length)]
-
-    fields = f"id {kind}, hash bigint, mark bigint, place bigint, n bigint, before binary, after binary"
-    compared = fetched.mapInArrow(surroundings, fields).dropDuplicates(["id", "hash", "mark", "place"]).groupBy("mark")
-    partial = compared.applyInPandas(repeats, f"id {kind}, hash bigint, place bigint, left int, right int")
+            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([*ids.columns, *(pa.array([f[i + 1] for f in found], k) for i, k in enumerate(kinds))], ["id", "hash", "mark", "place", "before", "after"])
+
+    result = ["id", "hash", "place", "left", "right"]
+
+    def repeats(batches):
+        id_type = pa.null()
+
+        def rows():
+            nonlocal id_type
+            for batch in batches:
+                id_type = batch.schema.field(0).type
+                yield from zip(*(column.to_pylist() for column in batch.columns))
+
+        def packed(found):
+            kinds = (id_type, pa.int64(), pa.int64(), pa.int32(), pa.int32())
+            return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*found), kinds)], result)
+
+        found = []
+        for _, group in groupby(rows(), key=itemgetter(2)):
+            ids, hashes, _, places, before, after = zip(*group)
+            found += [(ids[i], hashes[i], places[i], left, right) for i, left, right in maximal_repeats(before, after, length)]
+            if len(found) > 20_000:
+                yield packed(found)
+                found = []
+        if found:
+            yield packed(found)
+
+    # Rows arrive sorted by mark, so a task holds one mark's surroundings at a time.
+    compared = fetched.mapInArrow(surroundings, f"id {kind}, hash bigint, mark bigint, place bigint, before binary, after binary")
+    compared = compared.repartition("mark").sortWithinPartitions("mark")
+    partial = compared.mapInArrow(repeats, f"id {kind}, hash bigint, place bigint, left int, right int")
     spans = settled.union(partial).groupBy("id", "hash").agg(F.collect_set(F.struct((F.col("place") - F.col("left")).alias("start"), (F.col("place") + F.col("right")).alias("end"))).alias("spans"))
     joined = chosen.alias("d").join(spans.alias("s"), same_document("d", "s"), "left").select("d.id", "text", "spans")
 
