@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from .common import as_bytes, cut_lineage, slices, text_key
 from .components import connected_components
 
-_ROWS = 3
+_ROWS = 5
+#: Bands held by up to so many paragraphs give all their pairs.
+_FEW = 32
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -77,9 +79,9 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5
     numbers from 0 of the lines to remove, in order. Texts that are NULL or short have none, rows
     equal in id and text lose the same lines, and other columns are ignored.
 
-    Paragraphs that share a band are compared with the first of it. Those that are not similar to
-    it are compared with the first among themselves, and so on until none is left, so a band held
-    by many copies never gives all their pairs.
+    Bands held by few paragraphs give all their pairs. In others, all are compared with the first;
+    those that are not similar to it are compared among themselves in the same way, until none is
+    left. So a band held by many copies never gives all their pairs.
     """
     bands, key = bands_for(similarity), text_key(F.col(text_column).cast("string"))
     chosen = docs.select(F.col(id_column).alias("id"), key.alias("hash"), F.col(text_column).cast("string").alias("text"))
@@ -135,16 +137,15 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["name", "strings"])
 
     sets = cut_lineage(fetched.mapInArrow(sets_of, "name bigint, strings array<bigint>").dropDuplicates(["name"]))
-    links = None
-    while True:
-        first = members.groupBy("key").agg(F.min("name").alias("b"))
-        pairs = members.join(first, "key").where("name != b").withColumnRenamed("name", "a")
-        judged = _compared(pairs.select("a", "b").distinct(), sets, similarity)
-        judged = cut_lineage(judged)
-        links = judged.where("alike").select("a", "b") if links is None else links.union(judged.where("alike").select("a", "b"))
-        if judged.where("NOT alike").isEmpty():
-            break
-        members = cut_lineage(pairs.join(judged.where("NOT alike").drop("alike"), ["a", "b"], "left_semi").select("key", F.col("a").alias("name")))
+    links = sets.select(F.col("name").alias("a"), F.col("name").alias("b")).where("false")
+    while not members.isEmpty():
+        sizes = members.groupBy("key").agg(F.min("name").alias("b"), F.count("*").alias("n"))
+        few = members.join(sizes.where(F.col("n") <= _FEW).select("key"), "key")
+        pairs = few.toDF("key", "a").join(few.toDF("key", "b"), "key").where("a > b").select(F.lit(None).cast("bigint").alias("key"), "a", "b")
+        crowded = members.toDF("key", "a").join(sizes.where(F.col("n") > _FEW).select("key", "b"), "key").where("a != b")
+        judged = cut_lineage(_compared(pairs.union(crowded.select("key", "a", "b")).distinct(), sets, similarity))
+        links = links.union(judged.where("alike").select("a", "b"))
+        members = judged.where("key IS NOT NULL AND NOT alike").select("key", F.col("a").alias("name"))
 
     roots = connected_components(links).toDF("name", "root")
     grouped = found.select("id", "hash", "place", "name").join(roots, "name", "left").withColumn("root", F.coalesce("root", "name"))
