@@ -126,7 +126,7 @@ def select_cutoffs(labelled: DataFrame, most_rejected: float = 0.05, error: floa
     tested = counts.crossJoin(sequences).select("stratum", "measure", "n_good", "n_bad", "sequences", F.inline(tried))
     passed = (F.col("k") < F.col("n_good") * most_rejected) & (binomial_tail(F.col("k"), F.col("n_good"), most_rejected) <= F.lit(error) / F.col("sequences"))
     tested = tested.withColumn("failed", F.when(F.coalesce(passed, F.lit(False)), F.lit(None)).otherwise(F.col("i")))
-    gain = F.col("caught") / F.col("n_bad") - cost * F.col("k") / F.col("n_good")
+    gain = F.try_divide("caught", "n_bad") - cost * F.try_divide("k", "n_good")
     each = F.sort_array(F.collect_list(F.struct(gain.alias("gain"), (-F.col("i")).alias("order"), "cutoff")), asc=False)
     chosen = tested.groupBy("stratum", "measure").agg(each.alias("each"), F.coalesce(F.min("failed"), F.lit(len(CUTOFFS))).alias("stop"))
     best = F.get(F.filter("each", lambda x: (-x["order"] < F.col("stop")) & (x["gain"] > 0)), F.lit(0))
