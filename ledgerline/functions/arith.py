@@ -26,21 +26,31 @@ def safe_divide(numerator: str | Column, denominator: str | Column, default: Col
     return F.when(d.isNull() | (d == 0), fallback).otherwise(n / d)
 
 
-def exact_ratio(numerator: str | Column, denominator: str | Column, scale: int = 2) -> Column:
-    """Decimal quotient with at least 18 fractional digits; NULL on a zero or NULL denominator."""
-    n = _as_col(numerator).cast(f"decimal(20,{scale})")
-    d = _as_col(denominator).cast(f"decimal(20,{scale})")
+def exact_ratio(numerator: str | Column, denominator: str | Column, scale: int = 2, digits: int = 20) -> Column:
+    """Decimal quotient of values with ``digits`` digits; NULL on a zero or NULL denominator.
+
+    Values of 20 digits leave at least 18 fractional digits, those of 28 leave 10. A value that
+    does not fit gives NULL.
+    """
+    n = _as_col(numerator).try_cast(f"decimal({digits},{scale})")
+    d = _as_col(denominator).try_cast(f"decimal({digits},{scale})")
     return safe_divide(n, d)
 
 
+def _rounded_ratio(numerator: str | Column, denominator: str | Column, factor: int, places: int) -> Column:
+    """The quotient times ``factor``, rounded; sums too large for the exact form use wider operands."""
+    exact, wide = (exact_ratio(numerator, denominator, digits=digits) for digits in (20, 28))
+    return F.coalesce(*(F.round(x * factor, places).cast(f"decimal(38,{places})") for x in (exact, wide)))
+
+
 def pct(numerator: str | Column, denominator: str | Column, places: int = 2) -> Column:
     """``100 × numerator ÷ denominator`` rounded half away from zero, as ``decimal(38, places)``."""
-    return F.round(exact_ratio(numerator, denominator) * 100, places).cast(f"decimal(38,{places})")
+    return _rounded_ratio(numerator, denominator, 100, places)
 
 
 def rounded_mean(total: str | Column, count: str | Column, places: int = 2) -> Column:
     """``total ÷ count`` rounded to ``places``: a mean computed from an exact sum and count."""
-    return F.round(exact_ratio(total, count), places).cast(f"decimal(38,{places})")
+    return _rounded_ratio(total, count, 1, places)
 
 
 def money(c: str | Column) -> Column:

@@ -90,8 +90,8 @@ def sales_columns(bronze: DataFrame, params: RunParams) -> list[Column]:
         discount_read.isNull().alias("discount_was_null"),
         shipping_read.isNull().alias("shipping_was_null"),
         F.lower(F.trim("payment_method")).alias("payment_method"),
-        F.round(amount * (F.lit(1) - discount), 2).cast("decimal(18,2)").alias("net_order_amount"),
-        F.round(amount * discount, 2).cast("decimal(18,2)").alias("discount_amount"),
+        F.round(amount * (F.lit(1) - discount), 2).try_cast("decimal(18,2)").alias("net_order_amount"),
+        F.round(amount * discount, 2).try_cast("decimal(18,2)").alias("discount_amount"),
         F.round(safe_divide(amount.cast("decimal(20,2)"), F.nullif(quantity, F.lit(0)).cast("decimal(20,0)")), 6)
         .cast("decimal(38,6)")
         .alias("unit_price"),
@@ -157,7 +157,7 @@ def silver_product_category(bronze: DataFrame, params: RunParams) -> DataFrame:
         cost.alias("cost_price"),
         retail.alias("retail_price"),
         lenient_decimal("margin_percent", 8, 2).alias("margin_percent"),
-        (retail - cost).cast("decimal(18,2)").alias("gross_margin_amount"),
+        (retail - cost).try_cast("decimal(18,2)").alias("gross_margin_amount"),
         stock.alias("stock_level"),
         reorder.alias("reorder_point"),
         (stock <= reorder).alias("is_below_reorder_point"),

@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.functions import lenient_timestamp, validate_window
 from ledgerline.operators import bronze as B
@@ -172,16 +173,19 @@ def stage_sales_batch(batch_raw: DataFrame, store: TableStore, params: RunParams
                       watermark_col: str = "load_ts") -> DataFrame:
     """Type a raw sales batch for merging and write it to staging.
 
-    Rows identical in every raw column count once; the batch then passes the
-    high-water-mark filter against the stored sales table on ``watermark_col``
-    (the load time by default, which lets every row of a new load through);
-    keys must be unique. The staged copy is read back, so the merge and its checks
-    read one fixed batch.
+    Rows identical in every raw column count once; keys must be unique. By default the
+    high-water mark is the load time, which all rows of a run share: the whole batch passes,
+    also when an earlier batch had the same run time, and a run time before the stored one
+    raises ``ValueError``, as its rows would replace newer ones. With another
+    ``watermark_col`` only rows newer than the stored table's latest pass.
+
+    The staged copy is read back, so the merge and its checks read one fixed batch.
     """
     bronze = B.bronze(I.distinct_batch(batch_raw, batch_raw.columns), params)
     target = store.read("sales_fact") if store.exists("sales_fact") else None
     if watermark_col == "load_ts":
-        bronze = I.incremental_filter(bronze, target, "load_ts", "load_ts")
+        if target is not None and not target.where(F.col("load_ts") > F.lit(params.run_ts).cast("timestamp_ntz")).isEmpty():
+            raise ValueError(f"the stored sales table was loaded after this run's time, {params.run_ts}")
     else:
         bronze = I.incremental_filter(bronze, target, lenient_timestamp(watermark_col), watermark_col)
     typed = S.silver_sales_fact(bronze, params, keep_extra_columns=True)

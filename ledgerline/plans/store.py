@@ -46,6 +46,7 @@ class Snapshot:
     table_name: str
     path: str
     commit_id: int | None = None
+    tag: str | None = None
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -84,10 +85,12 @@ class TableStore:
     def log(self) -> DataFrame:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def _last_commit_id(self) -> int:
+    def last_commit_id(self) -> int:
         row = self.log().agg(F.max("commit_id").alias("m")).first()
         return int(row["m"]) if row and row["m"] is not None else 0
 
@@ -95,10 +98,10 @@ class TableStore:
         log = self.log().where(F.col("table_name") == table_name)
         if as_of_commit is not None:
             log = log.where(F.col("commit_id") <= as_of_commit)
-        row = log.orderBy(F.col("commit_id").desc()).select("path", "commit_id").first()
+        row = log.orderBy(F.col("commit_id").desc()).select("path", "commit_id", "tag").first()
         if row is None:
             raise TableNotFound(table_name)
-        return Snapshot(table_name, row["path"], row["commit_id"])
+        return Snapshot(table_name, row["path"], row["commit_id"], row["tag"])
 
     def history(self, table_name: str, after_commit: int | None = None) -> list[Snapshot]:
         """Committed snapshots of ``table_name``, oldest first (for append-only tables)."""
@@ -134,8 +137,8 @@ class TableStore:
     def commit(self, snapshots: Sequence[Snapshot], tag: str | None = None) -> int:
         """Publish staged snapshots together with one append to the commit log."""
         if not snapshots:
-            return self._last_commit_id()
-        commit_id = self._last_commit_id() + 1
+            return self.last_commit_id()
+        commit_id = self.last_commit_id() + 1
         now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
         rows = [(commit_id, s.table_name, s.path, now, tag) for s in snapshots]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)

@@ -81,7 +81,7 @@ class SalesStream:
         if self.store.exists(BASE):
             snap = self.store.snapshot(BASE)
             base = self.spark.read.parquet(snap.path)
-            changes = self._union(CHANGES, after_commit=snap.commit_id)
+            changes = self._union(CHANGES, after_commit=int(snap.tag.rpartition("covers=")[2]))
         else:
             base, changes = None, self._union(CHANGES)
         if base is None:
@@ -107,15 +107,19 @@ class SalesStream:
         )
         return g.where(F.col("orders") > 0).select(
             "order_date",
-            money("amount").alias("total_revenue"),
+            F.when(F.col("amounts") > 0, money("amount")).alias("total_revenue"),
             F.col("orders").cast("bigint").alias("total_orders"),
             rounded_mean("amount", "amounts").alias("avg_order_value"),
         )
 
     # -- writes -------------------------------------------------------------
-    def apply_batch(self, batch: DataFrame, batch_id: int, run_ts: str | None = None) -> bool:
-        """Apply one micro-batch; returns False when it was already committed."""
-        tag = f"batch={batch_id}"
+    def apply_batch(self, batch: DataFrame, batch_id: int, run_ts: str | None = None, stream_id: str = "") -> bool:
+        """Apply one micro-batch; returns False when it was already committed.
+
+        Micro-batches are numbered from 0 for each checkpoint, so ``stream_id`` must tell the
+        streams apart that write into this table.
+        """
+        tag = f"batch={stream_id}:{batch_id}"
         if self.store.has_tag(tag):
             return False
         params = RunParams(run_ts=run_ts) if run_ts else RunParams()
@@ -148,12 +152,17 @@ class SalesStream:
         return True
 
     def compact(self) -> None:
-        """Fold all change sets into one base snapshot (readers switch atomically)."""
+        """Fold all change sets into one base snapshot (readers switch atomically).
+
+        The snapshot's tag names the last commit that it covers. Micro-batches committed while
+        it is being written come after that one, so readers still add them.
+        """
+        covered = self.store.last_commit_id()
         changes = self.changes()
         if changes is None:
             return
         snap = self.store.stage(BASE, _latest_per_key(changes))
-        self.store.commit([snap], tag=f"compact={uuid.uuid4().hex[:8]}")
+        self.store.commit([snap], tag=f"compact={uuid.uuid4().hex[:8]} covers={covered}")
 
 
 def _typed_schema(spark: SparkSession):
@@ -184,7 +193,9 @@ def start_sales_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).strftime(TS_FORMAT)
-        table.apply_batch(batch, batch_id, run_ts=now)
+        # Spark keeps this id in the checkpoint: the same after a restart, new with a new checkpoint.
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        table.apply_batch(batch, batch_id, run_ts=now, stream_id=stream_id or checkpoint_location)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_location)
     if processing_time:
