@@ -20,7 +20,7 @@ from .common import as_bytes, cut_lineage, slices, text_key
 from .components import connected_components
 
 _ROWS = 5
-#: Bands held by up to so many paragraphs give all their pairs.
+#: In bands held by up to so many paragraphs, one unlike the first is compared with all others.
 _FEW = 32
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -63,11 +63,11 @@ def signatures(hashes: np.ndarray, starts: np.ndarray, bands: int) -> np.ndarray
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Add whether the paragraphs ``a`` and ``b`` of each pair are similar."""
+    """Add whether the paragraphs ``a`` and ``b`` of each pair are similar, and write the result."""
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     alike = shared >= similarity * (F.size("set_a") + F.size("set_b") - shared)
-    return both.select(*pairs.columns, alike.alias("alike"))
+    return cut_lineage(both.select(*pairs.columns, alike.alias("alike")))
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5, least_words: int = 20, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -79,9 +79,10 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5
     numbers from 0 of the lines to remove, in order. Texts that are NULL or short have none, rows
     equal in id and text lose the same lines, and other columns are ignored.
 
-    Bands held by few paragraphs give all their pairs. In others, all are compared with the first;
-    those that are not similar to it are compared among themselves in the same way, until none is
-    left. So a band held by many copies never gives all their pairs.
+    All paragraphs of a band are compared with its first. If all are similar to it, the band is
+    done. Otherwise those that are not are compared with all others if the band is small, and
+    among themselves in the same way if it is large, until none is left. So a band held by many
+    copies never gives all their pairs.
     """
     bands, key = bands_for(similarity), text_key(F.col(text_column).cast("string"))
     chosen = docs.select(F.col(id_column).alias("id"), key.alias("hash"), F.col(text_column).cast("string").alias("text"))
@@ -133,19 +134,24 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5
                 names += [x["name"] for x in asked]
                 found += [lines[x["place"]].split() for x in asked]
             hashes, starts = shingles(found, shingle_words)
-            sets = [np.unique(x).view(np.int64) for x in np.split(hashes, starts[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["name", "strings"])
+            # Within two paragraphs, 32 bits tell strings apart.
+            sets = [np.unique((x >> np.uint64(32)).astype(np.uint32)).view(np.int32) for x in np.split(hashes, starts[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(sets, pa.list_(pa.int32()))], ["name", "strings"])
 
-    sets = cut_lineage(fetched.mapInArrow(sets_of, "name bigint, strings array<bigint>").dropDuplicates(["name"]))
+    sets = cut_lineage(fetched.mapInArrow(sets_of, "name bigint, strings array<int>").dropDuplicates(["name"]))
     links = sets.select(F.col("name").alias("a"), F.col("name").alias("b")).where("false")
     while not members.isEmpty():
-        sizes = members.groupBy("key").agg(F.min("name").alias("b"), F.count("*").alias("n"))
-        few = members.join(sizes.where(F.col("n") <= _FEW).select("key"), "key")
-        pairs = few.toDF("key", "a").join(few.toDF("key", "b"), "key").where("a > b").select(F.lit(None).cast("bigint").alias("key"), "a", "b")
-        crowded = members.toDF("key", "a").join(sizes.where(F.col("n") > _FEW).select("key", "b"), "key").where("a != b")
-        judged = cut_lineage(_compared(pairs.union(crowded.select("key", "a", "b")).distinct(), sets, similarity))
-        links = links.union(judged.where("alike").select("a", "b"))
-        members = judged.where("key IS NOT NULL AND NOT alike").select("key", F.col("a").alias("name"))
+        firsts = members.groupBy("key").agg(F.min("name").alias("b"), F.count("*").alias("n"))
+        stars = members.toDF("key", "a").join(firsts, "key").where("a != b")
+        # A pair that meets in several bands is compared once.
+        stars = stars.groupBy("a", "b").agg(F.collect_list(F.struct("key", "n")).alias("bands"))
+        judged = _compared(stars, sets, similarity)
+        unlike = judged.where("NOT alike").select("a", F.inline("bands"))
+        pairs = unlike.where(F.col("n") <= _FEW).join(members.withColumnRenamed("name", "b"), "key").where("a != b")
+        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        others = _compared(pairs.join(judged.select("a", "b"), ["a", "b"], "left_anti"), sets, similarity)
+        links = links.union(judged.union(others.select("a", "b", F.lit(None), "alike")).where("alike").select("a", "b"))
+        members = unlike.where(F.col("n") > _FEW).select("key", F.col("a").alias("name"))
 
     roots = connected_components(links).toDF("name", "root")
     grouped = found.select("id", "hash", "place", "name").join(roots, "name", "left").withColumn("root", F.coalesce("root", "name"))

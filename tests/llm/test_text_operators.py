@@ -91,6 +91,15 @@ def test_near_copied_paragraphs(spark, texts):
     assert found[2] == [0] and found[4] == [0] and found[5] == [0] and found[1] == found[3] == found[6] == []
 
 
+def test_chains_of_similar_paragraphs_stay_connected(spark):
+    """Each paragraph is similar to the one before it, but not to those further back."""
+    words, other = prose(30, 60).split(), prose(31, 60).split()
+    chain = [(i, " ".join(other[: 2 * i] + words[2 * i :])) for i in range(12)]
+    copies = [(20 + i, " ".join([*words[:40], *other[:20], f"x{i}"])) for i in range(50)]
+    found = {r.doc_id: r.n_removed for r in paragraph_dedup.near_copies(documents(spark, chain + copies)).collect()}
+    assert sorted(i for i, n in found.items() if not n) == [0, 20]
+
+
 def test_edited_benchmark_items_are_found(spark):
     item = prose(20, 40).split()
     edited = [w if i % 6 else "changed" for i, w in enumerate(item)]
