@@ -20,7 +20,7 @@ from .common import as_bytes, cut_lineage, slices, text_key
 from .components import connected_components
 
 _ROWS = 5
-#: In bands held by up to so many paragraphs, one unlike the first is compared with all others.
+#: In bands held by up to so many paragraphs, one unlike the centre is compared with all others.
 _FEW = 32
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -79,7 +79,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5
     numbers from 0 of the lines to remove, in order. Texts that are NULL or short have none, rows
     equal in id and text lose the same lines, and other columns are ignored.
 
-    All paragraphs of a band are compared with its first. If all are similar to it, the band is
+    All paragraphs of a band are compared with its centre. If all are similar to it, the band is
     done. Otherwise those that are not are compared with all others if the band is small, and
     among themselves in the same way if it is large, until none is left. So a band held by many
     copies never gives all their pairs.
@@ -140,18 +140,24 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5
 
     sets = cut_lineage(fetched.mapInArrow(sets_of, "name bigint, strings array<int>").dropDuplicates(["name"]))
     links = sets.select(F.col("name").alias("a"), F.col("name").alias("b")).where("false")
+    # The text that others were copied from shares the most bands with them, so it is the best centre.
+    crowds = members.groupBy("key").agg(F.count("*").alias("n"))
+    weights = members.join(crowds, "key").groupBy("name").agg(F.sum("n").alias("weight"))
+    members = cut_lineage(members.join(weights, "name").select("key", "name", "weight"))
     while not members.isEmpty():
-        firsts = members.groupBy("key").agg(F.min("name").alias("b"), F.count("*").alias("n"))
-        stars = members.toDF("key", "a").join(firsts, "key").where("a != b")
+        firsts = members.groupBy("key").agg(F.max(F.struct("weight", "name")).alias("centre"), F.count("*").alias("n"))
+        firsts = firsts.select("key", F.col("centre.name").alias("b"), "n")
+        stars = members.withColumnRenamed("name", "a").join(firsts, "key").where("a != b")
         # A pair that meets in several bands is compared once.
-        stars = stars.groupBy("a", "b").agg(F.collect_list(F.struct("key", "n")).alias("bands"))
+        stars = stars.groupBy("a", "b").agg(F.collect_list(F.struct("key", "n", "weight")).alias("bands"))
         judged = _compared(stars, sets, similarity)
         unlike = judged.where("NOT alike").select("a", F.inline("bands"))
-        pairs = unlike.where(F.col("n") <= _FEW).join(members.withColumnRenamed("name", "b"), "key").where("a != b")
+        pairs = unlike.where(F.col("n") <= _FEW).join(members.select("key", F.col("name").alias("b")), "key").where("a != b")
         pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        others = _compared(pairs.join(judged.select("a", "b"), ["a", "b"], "left_anti"), sets, similarity)
+        known = judged.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        others = _compared(pairs.join(known, ["a", "b"], "left_anti"), sets, similarity)
         links = links.union(judged.union(others.select("a", "b", F.lit(None), "alike")).where("alike").select("a", "b"))
-        members = unlike.where(F.col("n") > _FEW).select("key", F.col("a").alias("name"))
+        members = unlike.where(F.col("n") > _FEW).select("key", F.col("a").alias("name"), "weight")
 
     roots = connected_components(links).toDF("name", "root")
     grouped = found.select("id", "hash", "place", "name").join(roots, "name", "left").withColumn("root", F.coalesce("root", "name"))
