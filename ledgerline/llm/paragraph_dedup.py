@@ -82,7 +82,9 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5
     All paragraphs of a band are compared with its centre. If all are similar to it, the band is
     done. Otherwise those that are not are compared with all others if the band is small, and
     among themselves in the same way if it is large, until none is left. So a band held by many
-    copies never gives all their pairs.
+    copies never gives all their pairs. In a large band, a paragraph similar to the centre is not
+    compared with those that are not, so a link between these is found only if they also meet in
+    another band. Large bands of mostly dissimilar paragraphs take many rounds.
     """
     bands, key = bands_for(similarity), text_key(F.col(text_column).cast("string"))
     chosen = docs.select(F.col(id_column).alias("id"), key.alias("hash"), F.col(text_column).cast("string").alias("text"))
