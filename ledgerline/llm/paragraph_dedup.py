@@ -20,8 +20,8 @@ from .common import as_bytes, cut_lineage, slices, text_key
 from .components import connected_components
 
 _ROWS = 5
-#: In bands held by up to so many paragraphs, one unlike the centre is compared with all others.
-_FEW = 32
+#: Where up to so many paragraphs share a key, all of them are compared.
+_FEW = 8
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -63,11 +63,55 @@ def signatures(hashes: np.ndarray, starts: np.ndarray, bands: int) -> np.ndarray
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Add whether the paragraphs ``a`` and ``b`` of each pair are similar, and write the result."""
+    """Add whether the paragraphs ``a`` and ``b`` of each pair are similar, and write the result.
+
+    Where ``b`` is a centre, ``apart`` gets strings that only one of the two holds, first those
+    of ``a``, as many as :func:`_links` needs to find what is similar to ``a``.
+    """
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     alike = shared >= similarity * (F.size("set_a") + F.size("set_b") - shared)
-    return cut_lineage(both.select(*pairs.columns, alike.alias("alike")))
+    apart = F.concat(F.array_sort(F.array_except("set_a", "set_b")), F.array_sort(F.array_except("set_b", "set_a")))
+    most = F.floor(F.size("set_a") * (1 - similarity) / similarity + 1e-9).cast("int")
+    return cut_lineage(both.select(*pairs.columns, alike.alias("alike"), F.when(F.col("centred"), F.slice(apart, 1, most + 1)).alias("apart")))
+
+
+def _links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links that connect all similar paragraphs which share a key.
+
+    ``members`` has ``key``, ``name`` and ``weight``. If few share a key, all of them are compared.
+    Otherwise each is compared with the centre, the heaviest one, and what is similar to it is
+    connected through it. A link is then missing only where a paragraph unlike the centre is
+    similar to another member. So the strings that tell a member from the centre become its new
+    keys. Two similar paragraphs differ in at most (1 - s) / s of the strings of either. As one is
+    unlike the centre, both must differ from it in a common string, and one such string is among
+    the first of both in any fixed order, if one more is taken than they may differ in.
+
+    Members with the same centre and string meet whatever key led them there. A round looks only
+    at keys that got new members, and the last one finds no new pair.
+    """
+    members = members.withColumns({"near": F.lit(False), "new": F.lit(True)})
+    seen = None
+    while True:
+        groups = members.groupBy("key").agg(F.max(F.struct("weight", "name")).alias("centre"), F.count("*").alias("n"), F.min("near").alias("near"), F.max("new").alias("new"))
+        groups = groups.where("n > 1 AND new AND NOT near").select("key", F.col("centre.name").alias("b"), "n")
+        held = members.select("key", F.col("name").alias("a"), "weight", "near").join(groups, "key")
+        few = held.where(F.col("n") <= _FEW).drop("b")
+        others = few.select("key", F.col("a").alias("b"), F.col("near").alias("near_b"))
+        pairs = few.join(others, "key").where("a > b AND NOT (near AND near_b)").select("a", "b", "weight", F.lit(False).alias("centred"))
+        stars = held.where((F.col("n") > _FEW) & (F.col("a") != F.col("b"))).select("a", "b", "weight", F.lit(True).alias("centred"))
+        pairs = pairs.union(stars).distinct()
+        if seen is not None:
+            pairs = pairs.join(seen.select("a", "b", "centred"), ["a", "b", "centred"], "left_anti")
+        found = _compared(pairs, sets, similarity)
+        if found.isEmpty():
+            return (found if seen is None else seen).where("alike").select("a", "b")
+        rows = found.withColumn("new", F.lit(True))
+        if seen is not None:
+            rows = rows.unionByName(seen.withColumn("new", F.lit(False)))
+        seen = rows.drop("new")
+        members = rows.where("centred").select(F.col("a").alias("name"), "b", "weight", F.col("alike").alias("near"), "new", F.explode("apart").alias("string"))
+        members = members.select(F.xxhash64("b", "string").alias("key"), "name", "weight", "near", "new")
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5, least_words: int = 20, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -79,12 +123,8 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5
     numbers from 0 of the lines to remove, in order. Texts that are NULL or short have none, rows
     equal in id and text lose the same lines, and other columns are ignored.
 
-    All paragraphs of a band are compared with its centre. If all are similar to it, the band is
-    done. Otherwise those that are not are compared with all others if the band is small, and
-    among themselves in the same way if it is large, until none is left. So a band held by many
-    copies never gives all their pairs. In a large band, a paragraph similar to the centre is not
-    compared with those that are not, so a link between these is found only if they also meet in
-    another band. Large bands of mostly dissimilar paragraphs take many rounds.
+    Paragraphs that share a band are linked as :func:`_links` describes: a band held by many
+    copies never gives all their pairs, and no link that joins two groups is lost.
     """
     bands, key = bands_for(similarity), text_key(F.col(text_column).cast("string"))
     chosen = docs.select(F.col(id_column).alias("id"), key.alias("hash"), F.col(text_column).cast("string").alias("text"))
@@ -141,27 +181,12 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(sets, pa.list_(pa.int32()))], ["name", "strings"])
 
     sets = cut_lineage(fetched.mapInArrow(sets_of, "name bigint, strings array<int>").dropDuplicates(["name"]))
-    links = sets.select(F.col("name").alias("a"), F.col("name").alias("b")).where("false")
     # The text that others were copied from shares the most bands with them, so it is the best centre.
     crowds = members.groupBy("key").agg(F.count("*").alias("n"))
     weights = members.join(crowds, "key").groupBy("name").agg(F.sum("n").alias("weight"))
     members = cut_lineage(members.join(weights, "name").select("key", "name", "weight"))
-    while not members.isEmpty():
-        firsts = members.groupBy("key").agg(F.max(F.struct("weight", "name")).alias("centre"), F.count("*").alias("n"))
-        firsts = firsts.select("key", F.col("centre.name").alias("b"), "n")
-        stars = members.withColumnRenamed("name", "a").join(firsts, "key").where("a != b")
-        # A pair that meets in several bands is compared once.
-        stars = stars.groupBy("a", "b").agg(F.collect_list(F.struct("key", "n", "weight")).alias("bands"))
-        judged = _compared(stars, sets, similarity)
-        unlike = judged.where("NOT alike").select("a", F.inline("bands"))
-        pairs = unlike.where(F.col("n") <= _FEW).join(members.select("key", F.col("name").alias("b")), "key").where("a != b")
-        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        known = judged.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        others = _compared(pairs.join(known, ["a", "b"], "left_anti"), sets, similarity)
-        links = links.union(judged.union(others.select("a", "b", F.lit(None), "alike")).where("alike").select("a", "b"))
-        members = unlike.where(F.col("n") > _FEW).select("key", F.col("a").alias("name"), "weight")
-
-    roots = connected_components(links).toDF("name", "root")
+
+    roots = connected_components(_links(members, sets, similarity)).toDF("name", "root")
     grouped = found.select("id", "hash", "place", "name").join(roots, "name", "left").withColumn("root", F.coalesce("root", "name"))
     firsts = grouped.groupBy("root").agg(F.min(place).alias("origin"), F.max(place).alias("latest")).where("origin < latest").drop("latest")
     later = grouped.join(firsts, "root").where(place > F.col("origin"))
