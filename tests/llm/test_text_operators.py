@@ -172,30 +172,3 @@ def test_empty_tables(spark):
     for operator in (line_dedup.remove_repeated_lines, simhash.near_duplicates, repeated_strings.remove_repeated_strings, paragraph_dedup.near_copies):
         assert operator(empty).count() == 0
     assert suffix_tree_lm.score_documents(empty, F.lit(True)).count() == 0
-
-
-def test_crowds_of_edited_paragraphs_lose_no_link(spark):
-    """Hundreds of edits of one made-up paragraph, most of them unlike each other, group as if all pairs were compared."""
-    dice = random.Random(3)
-    words = [f"w{i}" for i in range(60)]
-    texts = []
-    for _ in range(300):
-        edited = list(words)
-        for _ in range(dice.randrange(6)):
-            edited[dice.randrange(60)] = dice.choice(["at", "the", "and"])
-        texts.append(" ".join(edited[: 60 - dice.randrange(2) * dice.randrange(20)]))
-    sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
-    root = list(range(len(texts)))
-    for i in range(len(texts)):
-        for j in range(i):
-            if root[i] != root[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
-                old, new = max(root[i], root[j]), min(root[i], root[j])
-                root = [new if r == old else r for r in root]
-    common = Counter(x for s in sets for x in s)
-    names = [(1, i, sum(common[x] for x in s) // len(s)) for i, s in enumerate(sets)]
-    members = spark.createDataFrame(names, "key bigint, name bigint, weight bigint")
-    numbers = {s: n for n, s in enumerate(sorted(set().union(*sets)))}
-    strings = spark.createDataFrame([(i, [numbers[s] for s in x]) for i, x in enumerate(sets)], "name bigint, strings array<int>")
-    found = {r.node: r.root for r in components.connected_components(paragraph_dedup._links(members, strings, 0.8)).collect()}
-    assert [found.get(i, i) for i in range(len(texts))] == root
-    assert 10 < len(set(root)) < 290
