@@ -22,6 +22,17 @@ from ledgerline.sources.raw import ACCEPTED_PAYMENT_METHODS
 TIER_ORDER = ("Low Value", "Medium Value", "High Value")
 
 
+def join_hot_key(rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: str, parts: int = 16) -> DataFrame:
+    """Join ``rows`` with a ``lookup`` when single values of ``key`` hold a large share of the rows.
+
+    Rows of one key go to up to ``parts`` tasks, told apart by a hash of ``spread_by``, and
+    each lookup row is sent to all of them. The result is that of a plain join.
+    """
+    part = F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int")
+    copies = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return rows.withColumn("_part", part).join(copies, [key, "_part"], how).drop("_part")
+
+
 def _tier_rank(c: Column) -> Column:
     return F.when(c == TIER_ORDER[2], 3).when(c == TIER_ORDER[1], 2).when(c == TIER_ORDER[0], 1)
 
@@ -42,22 +53,12 @@ def revenue_by_tier_and_category(enriched: DataFrame, segments: DataFrame) -> Da
         .otherwise(TIER_ORDER[0])
         .alias("customer_tier"),
     )
-    sales = enriched.join(tiers, "customer_id", "inner")
+    sales = join_hot_key(enriched, tiers, "customer_id", "inner", spread_by="order_sk")
     keys = ["customer_tier", "category_name"]
-    orders = (
-        sales.groupBy(*keys, "order_sk")
-        .agg(F.sum("order_amount").alias("rev"))
-        .groupBy(*keys)
-        .agg(F.sum("rev").alias("rev"), F.count("order_sk").alias("total_orders"))
-    )
-    customers = (
-        sales.select(*keys, "customer_id").distinct().groupBy(*keys).agg(F.count("customer_id").alias("customers"))
-    )
-    return orders.join(customers, keys, "left").select(
-        *keys,
-        money("rev").alias("total_revenue"),
-        F.col("total_orders").cast("bigint"),
-        F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
+    return sales.groupBy(*keys).agg(
+        money(F.sum("order_amount")).alias("total_revenue"),
+        F.countDistinct("order_sk").alias("total_orders"),
+        F.countDistinct("customer_id").alias("customers"),
     )
 
 
@@ -97,11 +98,11 @@ def unmatched_sales_impact(sales: DataFrame, products: DataFrame, categories: Da
     def keys_of(df: DataFrame, key: str, flag: str) -> DataFrame:
         return df.select(key).distinct().withColumn(flag, F.lit(True))
 
-    s = (
+    s = join_hot_key(
         sales.select("order_month", "order_sk", "product_sk", "customer_sk", "order_amount")
         .join(keys_of(products, "product_sk", "has_product"), "product_sk", "left")
-        .join(keys_of(categories, "product_sk", "has_category"), "product_sk", "left")
-        .join(keys_of(customers, "customer_sk", "has_customer"), "customer_sk", "left")
+        .join(keys_of(categories, "product_sk", "has_category"), "product_sk", "left"),
+        keys_of(customers, "customer_sk", "has_customer"), "customer_sk", "left", spread_by="order_sk",
     )
     no_p = F.col("has_product").isNull()
     no_c = F.col("has_category").isNull()

@@ -130,21 +130,19 @@ def payment_analysis(enriched: DataFrame, params: RunParams) -> DataFrame:
     """Revenue, average order value, distinct orders and shares of the total per payment method.
 
     The order share divides by the distinct order count over all rows, not by the
-    sum of the per-method counts. Both totals come from one extra aggregate that is
-    exactly one row, so broadcasting it is safe at any scale.
+    sum of the per-method counts. A rollup gives both from one pass over the sales;
+    the window that hands the total to each method sees one row per method.
     """
-    per_order = _per_order(enriched, ["payment_method"], rev=F.sum("order_amount"), n_amount=F.count("order_amount"))
-    g = per_order.groupBy("payment_method").agg(
-        F.sum("rev").alias("rev"),
-        F.count("order_sk").alias("total_orders"),
-        F.sum("n_amount").alias("n_amount"),
-    )
-    totals = per_order.agg(
-        F.sum("rev").alias("all_rev"),
-        F.countDistinct("order_sk").alias("all_orders"),
+    g = enriched.rollup("payment_method").agg(
+        F.grouping("payment_method").alias("is_total"),
+        F.sum("order_amount").alias("rev"),
+        F.count("order_amount").alias("n_amount"),
+        F.countDistinct("order_sk").alias("total_orders"),
     )
+    total = lambda c: F.max(F.when(F.col("is_total") == 1, F.col(c))).over(Window.partitionBy())
     return (
-        g.crossJoin(F.broadcast(totals))
+        g.withColumns({"all_rev": total("rev"), "all_orders": total("total_orders")})
+        .where("is_total = 0")
         .select(
             "payment_method",
             money("rev").alias("total_revenue"),

@@ -42,7 +42,7 @@ GOLD_TABLES = (
 # high-cardinality one so that range partitioning never puts all rows of one
 # status or tier into a single file.
 CLUSTER_BY: dict[str, tuple[str, ...]] = {
-    "sales_fact": ("order_date", "customer_id"),
+    "sales_fact": ("order_date", "customer_id", "order_sk"),
     "customers": ("status", "customer_id"),
     "product_category": ("category_name", "product_id"),
     "revenue_by_category_monthly": ("order_month", "category_name"),

@@ -298,7 +298,7 @@ def full_refresh_write(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clustered_write(spark: SparkSession, base_dir: str) -> DataFrame:
     store = _store(spark, "clustered_write")
-    store.replace({"sales_fact": silver_sales_fact(spark, base_dir)}, {"sales_fact": ("order_date", "customer_id")})
+    store.replace({"sales_fact": silver_sales_fact(spark, base_dir)}, {"sales_fact": ("order_date", "customer_id", "order_sk")})
     return store.read("sales_fact")
 
 

@@ -128,10 +128,10 @@ class TableStore:
         return self.spark.read.parquet(self.snapshot(table_name, as_of_commit).path)
 
     # -- writes -------------------------------------------------------------
-    def stage(self, table_name: str, df: DataFrame, cluster_by: Sequence[str] = ()) -> Snapshot:
+    def stage(self, table_name: str, df: DataFrame, cluster_by: Sequence[str] = (), files: int | None = None) -> Snapshot:
         """Write ``df`` to a new snapshot folder; nothing reads it until it is committed."""
         path = f"{self.root}/tables/{table_name}/{uuid.uuid4().hex}"
-        clustered_writer(df, cluster_by).parquet(path)
+        clustered_writer(df, cluster_by, files).parquet(path)
         return Snapshot(table_name, path)
 
     def commit(self, snapshots: Sequence[Snapshot], tag: str | None = None) -> int:
@@ -156,14 +156,16 @@ class TableStore:
         return self.read(table_name).count()
 
 
-def clustered_writer(df: DataFrame, cluster_by: Sequence[str] = ()):
+def clustered_writer(df: DataFrame, cluster_by: Sequence[str] = (), files: int | None = None):
     """A Parquet writer that co-locates rows by ``cluster_by``.
 
     Rows are range-partitioned on the keys and sorted within each file, so each
     file and row group covers a narrow key range and its min/max statistics let a
-    filter on the leading key skip the rest.
+    filter on the leading key skip the rest. The last key should tell rows apart,
+    so that no frequent value ends in one file. ``files`` is the number of files, by
+    default ``spark.sql.shuffle.partitions``; choose it so that each gets about 1 GB.
     """
     if cluster_by:
         keys = list(cluster_by)
-        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        df = (df.repartitionByRange(files, *keys) if files else df.repartitionByRange(*keys)).sortWithinPartitions(*keys)
     return df.write.mode("errorifexists")

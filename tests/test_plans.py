@@ -36,3 +36,13 @@ def test_windows_have_partition_keys(spark, data_root):
     for name in ("seasonal_patterns", "revenue_edge_cases", "check_sum_deviation", "top_products_by_revenue"):
         text = plan_text(getattr(Q, name)(spark, base))
         assert "SinglePartition" not in text, name
+
+
+def test_payment_analysis_reads_sales_once(spark, data_root):
+    text = plan_text(Q.payment_analysis(spark, str(data_root / "sf0.001")))
+    assert text.count("raw_sales_fact.parquet]") == 1
+
+
+def test_hot_customer_is_spread_over_tasks(spark, data_root):
+    for name in ("unmatched_sales_impact", "revenue_by_tier_and_category"):
+        assert "_part" in plan_text(getattr(Q, name)(spark, str(data_root / "sf0.001"))), name
