@@ -1,15 +1,15 @@
 """Finding benchmark items in training documents, also when they were edited.
 
-Strings of three words that an item and a document share are seeds. Those that are common in the
-corpus, measured against the item's other seeds, are left out, as they say little. Around every
-seed the item is aligned with the document by the Smith-Waterman algorithm, word by word, which
-tolerates changed, added and missing words.
+Strings of three words that an item and a document share are seeds. Around every seed the item is
+aligned with the document by the Smith-Waterman algorithm, word by word, which tolerates changed,
+added and missing words. Stretches that hold too few of the item's words to reach the least score
+are passed over first, so common seeds cost little and none has to be left out.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -43,40 +43,37 @@ def align(item: np.ndarray, passage: np.ndarray) -> float:
     return best / (2 * len(item)) if len(item) else 0.0
 
 
-def rare_seeds(items: dict, found: dict[tuple, int]) -> dict[tuple, list[tuple]]:
-    """The seeds used for each item, with the items and places that hold them.
-
-    ``found`` has how often the corpus holds each seed. A seed is rare if it is found at most four
-    times as often as the item's lower quartile. That measure follows the item: a passage that
-    leaked into a third of the corpus still has its seeds.
-    """
-    chosen = defaultdict(list)
+def places_of_seeds(items: dict) -> dict[tuple, list[tuple]]:
+    """The items and places that hold each seed."""
+    places = defaultdict(list)
     for item, words in items.items():
-        seeds = seeds_of(words)
-        if seeds:
-            limit = 4 * np.quantile([found.get(s, 0) for s in seeds], 0.25) + 10
-            for place, seed in enumerate(seeds):
-                if found.get(seed, 0) <= limit:
-                    chosen[seed].append((item, place))
-    return chosen
+        for place, seed in enumerate(seeds_of(words)):
+            places[seed].append((item, place))
+    return dict(places)
 
 
 def matches(words: list[str], items: dict, seeds: dict[tuple, list[tuple]], least_score: float) -> dict:
     """The best alignment score of each item that the text holds. Each stretch of a text is aligned once with an item."""
-    found, done = {}, {}
+    found, done, numbered = {}, {}, {}
     own = seeds_of(words)
     if seeds.keys().isdisjoint(own):
         return found
     for at, seed in enumerate(own):
         for item, place in seeds.get(seed, ()):
-            slack = len(items[item]) // 3 + 2
+            size = len(items[item])
+            slack = size // 3 + 2
             start = at - place
             if abs(start - done.get(item, start - 2 * slack)) < slack // 2 or found.get(item) == 1.0:
                 continue
             done[item] = start
-            numbers = {w: i for i, w in enumerate(items[item])}
-            passage = np.array([numbers.get(w, -1) for w in words[max(0, start - slack) : start + len(items[item]) + slack]])
-            score = align(np.array([numbers[w] for w in items[item]]), passage)
+            if item not in numbered:
+                numbered[item] = {w: i for i, w in enumerate(items[item])}
+            numbers = numbered[item]
+            passage = [numbers.get(w, -1) for w in words[max(0, start - slack) : start + size + slack]]
+            # No alignment scores more than the share of the item's words that can be matched at all.
+            if len(passage) - passage.count(-1) < least_score * size:
+                continue
+            score = align(np.array([numbers[w] for w in items[item]]), np.array(passage))
             if score >= least_score:
                 found[item] = max(score, found.get(item, 0.0))
     return found
@@ -101,23 +98,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_score: float
     for number in range(blocks):
         rows = wanted.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == number).orderBy("item", "text").collect()
         items = {r["item"]: _WORDS.findall(r["text"].lower()) for r in rows}
-        seeds = sorted({s for words in items.values() for s in seeds_of(words)})
-        numbers = context.broadcast({s: i for i, s in enumerate(seeds)})
-
-        def counted(batches, numbers=numbers):
-            seen: Counter = Counter()
-            for part in slices(batches, 0):
-                for text in part.column(0).to_pylist():
-                    seen.update(numbers.value.keys() & set(seeds_of(_WORDS.findall(text.lower()))))
-            yield pa.RecordBatch.from_arrays([pa.array([numbers.value[s] for s in seen], pa.int64()), pa.array(list(seen.values()), pa.int64())], ["seed", "n"])
-
-        found = chosen.select("text").mapInArrow(counted, "seed bigint, n bigint").groupBy("seed").agg(F.sum("n")).collect()
-        shared = context.broadcast((items, dict(rare_seeds(items, {seeds[i]: n for i, n in found}))))
+        shared = context.broadcast((items, places_of_seeds(items)))
 
         def aligned(batches, shared=shared):
-            items, rare = shared.value
+            items, seeds = shared.value
             for part in slices(batches, 1):
-                hits = [(row, item, score) for row, text in enumerate(part.column(1).to_pylist()) for item, score in matches(_WORDS.findall(text.lower()), items, rare, least_score).items()]
+                hits = [(row, item, score) for row, text in enumerate(part.column(1).to_pylist()) for item, score in matches(_WORDS.findall(text.lower()), items, seeds, least_score).items()]
                 ids = part.column(0).take(pa.array([h[0] for h in hits], pa.int64()))
                 yield pa.RecordBatch.from_arrays([ids, pa.array([h[1] for h in hits], item_type), pa.array([h[2] for h in hits], pa.float64())], ["id", "item", "score"])
 

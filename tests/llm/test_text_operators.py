@@ -109,6 +109,16 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontamination.find_contamination(docs, items.where("false")).count() == 0
 
 
+def test_every_copy_of_one_edited_benchmark_item_is_found(spark):
+    """Four scattered words are changed, in the same way in all copies."""
+    item = prose(24, 40).split()
+    edited = " ".join("changed" if i in (5, 14, 23, 32) else w for i, w in enumerate(item))
+    docs = documents(spark, [(i, f"{prose(100 + i, 30)} {edited} {prose(200 + i, 30)}") for i in range(50)])
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id bigint, text string")
+    found = decontamination.find_contamination(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, 7) for i in range(50)] and all(r.score == 0.85 for r in found)
+
+
 def test_pieces_restore_every_text(spark, texts):
     vocabulary = [bytes([b]) for b in range(256)] + [b"ab", b" ab", b"abc", b" ", b"cd", b"  "]
     tokenizer = piece_tokenizer.PieceTokenizer(vocabulary, [-9.0] * 256 + [-2.0, -1.5, -2.5, -3.0, -2.0, -4.0], list(range(256)))
