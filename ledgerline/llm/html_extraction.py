@@ -25,6 +25,8 @@ _TOKEN = re.compile(r"[a-z]+")
 
 #: Elements whose content is no text of the page.
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "object", "canvas", "math", "select", "option", "datalist", "audio", "video"}
+#: Those of them that hold no markup: only their own end tag ends them, whatever looks like a tag before it.
+_UNPARSED = {t: re.compile(rf"</{t}(?:[\s/][^>]*)?(?:>|\Z)", re.I) for t in ("script", "style", "noscript", "textarea", "title", "iframe")}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 #: Elements that another of the same kind closes.
@@ -38,6 +40,11 @@ _FURNITURE_WORDS = {
     "pager", "pagination", "paywall", "popup", "promo", "promoted", "promotion", "recommended", "related", "replies", "reply", "respond", "search", "share", "sharing", "sidebar",
     "signup", "skip", "social", "sponsor", "sponsored", "subscribe", "subscription", "teaser", "toolbar", "widget",
 }
+#: Words that may stand beside these in a name, as in site-footer. Others, as in has-sidebar or menu-open, tell the state of what is around.
+_FURNITURE_PARTS = {
+    "area", "articles", "author", "bar", "block", "body", "bottom", "box", "btn", "button", "buttons", "container", "entry", "form", "global", "header", "icon", "icons", "inner", "item", "items",
+    "link", "links", "list", "main", "mobile", "page", "post", "posts", "primary", "secondary", "section", "site", "text", "title", "top", "wrap", "wrapper",
+}
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "furniture", "article")
 #: Blocks labelled by hand, in the order of FEATURES; the last value is 1 for article text.
@@ -61,6 +68,15 @@ LABELLED = (
 )
 
 
+def _names_furniture(names: str) -> bool:
+    """Whether one of the class names, or the id, names page furniture."""
+    for name in names.split():
+        words = set(_TOKEN.findall(name))
+        if not words.isdisjoint(_FURNITURE_WORDS) and words <= _FURNITURE_WORDS | _FURNITURE_PARTS:
+            return True
+    return False
+
+
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _FURNITURE_TAGS or tag == "header" and not in_article:
         return True
@@ -68,7 +84,7 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and "display:none" in value.replace(" ", ""):
             return True
-        if name == "role" and value in _FURNITURE_ROLES or name in ("class", "id") and tag not in ("html", "body", "article", "main") and not _FURNITURE_WORDS.isdisjoint(_TOKEN.findall(value)):
+        if name == "role" and value in _FURNITURE_ROLES or name in ("class", "id") and tag not in ("html", "body", "article", "main") and _names_furniture(value):
             return True
     return False
 
@@ -79,10 +95,13 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
     Block-level tags end a block, inline tags do not. White space in a block becomes one space.
     Tags may be left open: a closing tag closes all that was opened since its opening tag, and
     one that closes nothing is ignored.
+
+    If all article elements of a page are inside furniture, the outermost of them are the article
+    after all, provided that they hold more words than what is outside furniture.
     """
-    blocks, parts, linked = [], [], []
+    blocks, around, parts, linked = [], [], [], []
     stack: list[tuple[str, bool, bool]] = []
-    furniture = article = link = 0
+    furniture = article = link = outside = 0
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -90,6 +109,8 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
             words = text.count(" ") + 1
             in_links = len(html.unescape(" ".join(linked)).split())
             blocks.append((text, words, min(1.0, in_links / words), furniture > 0, article > 0))
+            # How much furniture is around the article element, if there is none inside it.
+            around.append(outside if article and furniture == outside else None)
         parts.clear()
         linked.clear()
 
@@ -102,7 +123,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
                 return
 
     at, raw = 0, ""
-    for found in _MARKUP.finditer(page):
+    while found := _MARKUP.search(page, at):
         if found.start() > at and not raw:
             text = page[at : found.start()]
             parts.append(text)
@@ -112,6 +133,10 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
         if not found[2]:
             continue
         tag = found[2].lower()
+        unparsed = tag in _UNPARSED and not found[1] and not found[3].endswith("/")
+        if unparsed:
+            end = _UNPARSED[tag].search(page, at)
+            at = end.end() if end else len(page)
         if raw:
             raw = "" if found[1] and tag == raw else raw
             continue
@@ -123,18 +148,23 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
             if any(x[0] == tag for x in stack):
                 close(tag)
         elif tag in _RAW:
-            raw = "" if found[3].endswith("/") else tag
+            raw = "" if unparsed or found[3].endswith("/") else tag
         elif tag not in _VOID:
             if stack and (tag in _CLOSED_BY_NEXT and stack[-1][0] == tag or tag not in _INLINE and stack[-1][0] == "p"):
                 close(stack[-1][0])
             marked, main = _is_furniture(tag, found[3], article > 0), tag in ("article", "main")
             if marked and tag in _INLINE and not furniture:
                 end_block()
+            if main and not article:
+                outside = furniture
             stack.append((tag, marked, main))
             furniture, article, link = furniture + marked, article + main, link + (tag == "a")
     if not raw:
         parts.append(page[at:])
     end_block()
+    least = min((x for x in around if x is not None), default=0)
+    if least and sum(b[1] for b, x in zip(blocks, around) if x == least) > sum(b[1] for b in blocks if not b[3]):
+        blocks = [(*b[:3], b[3] and x != least, b[4]) for b, x in zip(blocks, around)]
     return blocks
 
 

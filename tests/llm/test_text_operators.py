@@ -177,6 +177,23 @@ def test_article_text_without_the_page_around_it(spark):
     assert {r.page_id: (r.text, r.n_chars) for r in html_extraction.extract_text(pages).collect()} == {1: ("A & B\nOne two three\nFour.", 25), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<script>for(i=0;i<n;i++){f(i);}</script><article><p>{}</article><script>g()</script>",
+        "<style>a:after{content:'<!--'}</STYLE ><article><p>{}</article>",
+        "<svg><script>if(a<b)c()</script></svg><article><p>{}</article>",
+        "<div class='content has-sidebar'><p>{}</div>",
+        "<div class='content has-sidebar'><article><p>{}</article><div class='comment-list'><article>Nice!</article></div></div>",
+        "<div class='menu'><article><p>{}</article><div class='comments'><article>Nice!</article></div></div>",
+        "<p>{}</p><div class='site-footer'><p>Imprint</div><div class='comments'><article>Nice!</article></div>",
+    ],
+)
+def test_scripts_and_wrappers_do_not_hide_the_article(page):
+    text = prose(40, 60)
+    assert [b[0] for b in html_extraction.text_blocks(page.replace("{}", text)) if not b[3]] == [text]
+
+
 def test_empty_tables(spark):
     empty = documents(spark, [])
     for operator in (line_dedup.remove_repeated_lines, simhash.near_duplicates, repeated_strings.remove_repeated_strings, paragraph_dedup.near_copies):
