@@ -51,12 +51,13 @@ def select_runs(lines: list[bytes], least_words: int) -> list[tuple[int, int, in
     return found
 
 
-def remove_repeated_lines(docs: DataFrame, least_words: int = 25, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, least_words: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Remove every run of whole lines, ``least_words`` words or more, that an earlier place holds.
 
     Places are ordered by document id (NULL first), then by text for rows that share an id, then
     by line. Lines end at line feeds; two are equal if their bytes are. What remains of a text is
-    joined by line feeds again.
+    joined by line feeds again. A line of ``least_words`` words is a run of its own, so it goes whatever
+    stands around it; a shorter one goes only together with its neighbours.
 
     Returns all columns of ``docs`` with the text changed, ``n_removed_lines`` and
     ``n_removed_words``. Short lines and texts without repeats stay as they are, and a NULL text

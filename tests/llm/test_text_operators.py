@@ -55,6 +55,13 @@ def test_repeated_lines_stay_once(spark, texts):
     assert text[1] == prose(2, 120) and text[2] == "" and text[4] == prose(5, 50) and text[6] is None and text[8] == " \n\t "
 
 
+def test_a_short_repeated_line_goes_whatever_is_around_it(spark):
+    line = prose(50, 9)
+    docs = documents(spark, [(i, f"{prose(300 + i, 30)}\n{line}\n{prose(400 + i, 30)}") for i in range(20)])
+    found = {r.doc_id: (line in r.text, r.n_removed_lines, r.n_removed_words) for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert found == {i: (False, 1, 9) if i else (True, 0, 0) for i in range(20)}
+
+
 def test_fingerprints_and_groups(spark, texts):
     found = {r.doc_id: r for r in simhash.near_duplicates(documents(spark, texts)).collect()}
     words = prose(2, 120).encode().split()
