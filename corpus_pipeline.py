@@ -12,14 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import decontamination, language_id, line_dedup, piece_tokenizer, queries, simhash
-from ledgerline.llm.common import shared_folder
+from ledgerline.llm.common import shared_folder, text_key
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, which tells texts apart that share an id or have none. Only rows equal in id and text share it.
+
+    It is never NULL, and rows without an id come last in its order.
+    """
+    return docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", text_key(F.col("text")).alias("hash")))
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without a letter and those whose language is ambiguous."""
-    found = language_id.identify(docs, language_id.train(docs))
-    rejected = found.where(F.col("ambiguous") | (F.col("lang_pred") == language_id.UNKNOWN)).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    found = language_id.identify(keyed(docs), language_id.train(docs), id_column="row_key")
+    rejected = found.where(F.col("ambiguous") | (F.col("lang_pred") == language_id.UNKNOWN)).select("row_key")
+    return keyed(docs).join(rejected, "row_key", "left_anti").select(docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -30,15 +38,16 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    found = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    return docs.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates: that with the smallest id, also if it is there several times."""
+    found = simhash.near_duplicates(keyed(docs), shingle_words=3, max_bits=2, id_column="row_key")
+    first = keyed(docs).join(found.select(F.col("component_id").alias("row_key")).distinct(), "row_key", "left_semi")
+    return first.groupBy("row_key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item or an edited copy of one."""
-    leaks = decontamination.find_contamination(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = decontamination.find_contamination(keyed(docs), spark.read.parquet(f"{base_dir}/benchmark.parquet"), id_column="row_key")
+    return keyed(docs).join(leaks.select("row_key").distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

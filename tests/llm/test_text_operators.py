@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerline.llm import components, decontamination, html_extraction, language_id, line_dedup, paragraph_dedup, piece_tokenizer, quality_rules, repeated_strings, simhash, suffix_tree_lm
 
 SCHEMA = "doc_id bigint, text string, lang string, hash string, fp string, row string, place string"
@@ -201,6 +202,23 @@ def test_scripts_and_wrappers_do_not_hide_the_article(page):
     assert [b[0] for b in html_extraction.text_blocks(page.replace("{}", text)) if not b[3]] == [text]
 
 
+def test_one_row_of_each_near_duplicate_stays(spark):
+    """Rows loaded twice, with and without an id, and a clean text that shares its id with a copy."""
+    twice, unnamed, first, clean = (prose(60 + i, 80) for i in range(4))
+    docs = documents(spark, [(1, twice), (1, twice), (None, unnamed), (None, unnamed), (2, first), (3, first), (3, clean), (None, first)])
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([(1, twice), (None, unnamed), (2, first), (3, clean)])
+
+
+def test_only_the_leaked_text_of_an_id_is_dropped(spark, scratch_dir):
+    item, clean = prose(70, 40), prose(71, 80)
+    spark.createDataFrame([(7, item)], "item_id bigint, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = documents(spark, [(1, item), (1, clean), (None, item), (None, clean)])
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch_dir)
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([(1, clean), (None, clean)])
+
+
 def test_empty_tables(spark):
     empty = documents(spark, [])
     for operator in (line_dedup.remove_repeated_lines, simhash.near_duplicates, repeated_strings.remove_repeated_strings, paragraph_dedup.near_copies):
