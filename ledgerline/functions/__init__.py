@@ -1,6 +1,6 @@
 """Reusable column expressions: keys, lenient text casts and exact arithmetic."""
 
-from ledgerline.functions.arith import exact_ratio, pct, rounded_mean, safe_divide
+from ledgerline.functions.arith import exact_ratio, pct, rounded_mean, rounded_ratio, safe_divide
 from ledgerline.functions.casts import (
     lenient_date,
     lenient_decimal,
@@ -20,6 +20,7 @@ __all__ = [
     "pct",
     "period_start",
     "rounded_mean",
+    "rounded_ratio",
     "safe_divide",
     "surrogate_key",
     "validate_window",

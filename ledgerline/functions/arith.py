@@ -37,7 +37,7 @@ def exact_ratio(numerator: str | Column, denominator: str | Column, scale: int =
     return safe_divide(n, d)
 
 
-def _rounded_ratio(numerator: str | Column, denominator: str | Column, factor: int, places: int) -> Column:
+def rounded_ratio(numerator: str | Column, denominator: str | Column, factor: int, places: int) -> Column:
     """The quotient times ``factor``, rounded; sums too large for the exact form use wider operands."""
     exact, wide = (exact_ratio(numerator, denominator, digits=digits) for digits in (20, 28))
     return F.coalesce(*(F.round(x * factor, places).cast(f"decimal(38,{places})") for x in (exact, wide)))
@@ -45,12 +45,12 @@ def _rounded_ratio(numerator: str | Column, denominator: str | Column, factor: i
 
 def pct(numerator: str | Column, denominator: str | Column, places: int = 2) -> Column:
     """``100 × numerator ÷ denominator`` rounded half away from zero, as ``decimal(38, places)``."""
-    return _rounded_ratio(numerator, denominator, 100, places)
+    return rounded_ratio(numerator, denominator, 100, places)
 
 
 def rounded_mean(total: str | Column, count: str | Column, places: int = 2) -> Column:
     """``total ÷ count`` rounded to ``places``: a mean computed from an exact sum and count."""
-    return _rounded_ratio(total, count, 1, places)
+    return rounded_ratio(total, count, 1, places)
 
 
 def money(c: str | Column) -> Column:

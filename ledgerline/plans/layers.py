@@ -20,6 +20,7 @@ RAW_TABLE_NAMES = {
 }
 INCREMENT_TABLE_NAME = "raw_sales_increment"
 LANDING_LINES_TABLE_NAME = "landing_lines"
+CHANGE_LOG_TABLE_NAME = "sales_change_log"
 
 
 @dataclass(frozen=True)

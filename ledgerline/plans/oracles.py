@@ -23,6 +23,11 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "flagged_orders": ("sales_enriched",),
     "seasonal_patterns": ("sales_enriched",),
     "daily_revenue": ("sales_enriched",),
+    "customer_lifetime_cohorts": ("sales_enriched",),
+    "subcategory_cross_sell": ("sales_enriched",),
+    "reorder_report": ("silver_sales_fact", "silver_product_category"),
+    "supplier_profit_report": ("silver_sales_fact", "silver_product_category"),
+    "category_name_normalisation_audit": ("silver_sales_fact",),
 }
 
 

@@ -14,18 +14,20 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import lenient_timestamp, validate_window
 from ledgerline.operators import bronze as B
 from ledgerline.operators import gold as G
+from ledgerline.operators import guard
 from ledgerline.operators import incremental as I
 from ledgerline.operators import silver as S
 from ledgerline.params import RunParams
 from ledgerline.plans import layers as L
 from ledgerline.plans.store import Snapshot, TableStore
 from ledgerline.plans.suite import check_suite_report
+from ledgerline.sources.landing import parse_landing_lines
 
 SILVER_TABLES = ("sales_fact", "customers", "products", "product_category")
 GOLD_TABLES = (
@@ -134,6 +136,11 @@ def _enriched_for_reports(store: TableStore, stored: Mapping[str, DataFrame]) ->
     return _materialise(store, L.enriched_view(tables).select(*REPORT_COLUMNS), "sales_enriched")
 
 
+def _stage_reports(store: TableStore, stored: Mapping[str, DataFrame], params: RunParams) -> dict[str, Snapshot]:
+    """The seven gold reports of the given silver tables, written but not yet committed."""
+    return _stage_all(store, gold_frames(_enriched_for_reports(store, stored), stored["customers"], params))
+
+
 def full_build(raw: L.Tables, store: TableStore, params: RunParams, run_checks: bool = True) -> RunResult:
     """Bronze → silver → enriched → gold, then the declared checks; all 11 tables commit together."""
     validate_window(params.start_date, params.end_date)
@@ -169,6 +176,11 @@ def build_silver(raw: L.Tables, store: TableStore, params: RunParams) -> dict[st
     return _read_staged(store, staged)
 
 
+def silver_refresh(raw: L.Tables, store: TableStore, params: RunParams) -> RunResult:
+    """Replace the four silver tables and leave the gold reports as they are."""
+    return RunResult(_counts(store.spark, build_silver(raw, store, params)))
+
+
 def stage_sales_batch(batch_raw: DataFrame, store: TableStore, params: RunParams,
                       watermark_col: str = "load_ts") -> DataFrame:
     """Type a raw sales batch for merging and write it to staging.
@@ -247,3 +259,69 @@ def daily_revenue_window(store: TableStore, params: RunParams) -> DataFrame:
     )
     store.replace({"daily_revenue": G.daily_revenue(enriched, params)}, CLUSTER_BY, tag=f"daily_revenue {params.run_ts}")
     return store.read("daily_revenue")
+
+
+QUARANTINE = "sales_quarantine"
+
+
+def guarded_build(raw: L.Tables, store: TableStore, params: RunParams) -> DataFrame:
+    """A full build whose reports rest only on sales rows that pass every row check.
+
+    Each distinct raw sales row goes either to the silver sales table or, as raw text with the
+    names of its failed checks, to the quarantine table, which is returned. All 12 tables are
+    committed together.
+    """
+    validate_window(params.start_date, params.end_date)
+    judged = _materialise(store, guard.judge_sales(raw.sales, params), "judged_sales")
+    passed = F.size("failed_checks") == 0
+    sound = L.Tables(judged.where(passed).drop("failed_checks"), raw.customers, raw.products, raw.product_category)
+    silver = L.silver_layer(L.bronze_layer(sound, params), params)
+    staged = _stage_all(store, {**_silver_tables(silver), QUARANTINE: judged.where(~passed)})
+    reports = _stage_reports(store, _read_staged(store, staged), params)
+    store.commit([*staged.values(), *reports.values()], tag=f"guarded_build {params.run_ts}")
+    return store.read(QUARANTINE)
+
+
+def landing_build(lines: DataFrame, store: TableStore, params: RunParams) -> DataFrame:
+    """Load drop files into the stored sales table, rebuild every gold report and account for each file.
+
+    ``lines`` holds the files as (file_name, line_number, line), as ``read_landing_files`` gives
+    them. An order in the files replaces all stored rows with its key. If several lines hold the
+    same order, the last line of the last file by name wins, so the result does not depend on the
+    order of reading and loading the files again changes only the load time.
+
+    Returns one row per file: parsed rows, quarantined lines, and the orders it contributed to the
+    stored table with their revenue. That table and the quarantined lines are stored as well.
+    """
+    validate_window(params.start_date, params.end_date)
+    parsed, malformed = parse_landing_lines(lines)
+    typed = S.silver_sales_fact(B.bronze(parsed, params), params, keep_extra_columns=True)
+    last = Window.partitionBy("order_sk").orderBy(F.desc("file_name"), F.desc("line_number"))
+    winners = typed.withColumn("_place", F.row_number().over(last)).where("_place = 1").drop("_place")
+    batch = _materialise(store, winners, "landing_batch")
+
+    stored = {name: store.read(name) for name in SILVER_TABLES}
+    merged = I.merge_schema_evolution(stored["sales_fact"], batch.drop("file_name", "line_number"), "order_sk", validate=False)
+    sales = store.stage("sales_fact", merged, CLUSTER_BY["sales_fact"])
+    stored["sales_fact"] = store.spark.read.parquet(sales.path)
+
+    none, one = F.lit(0), F.lit(1)
+    amount = F.lit(None).cast("decimal(18,2)")
+    parts = [
+        lines.select("file_name", none, none, none, amount),
+        parsed.select("file_name", one, none, none, amount),
+        malformed.select("file_name", none, one, none, amount),
+        batch.select("file_name", none, none, one, "order_amount"),
+    ]
+    names = ("file_name", "loaded_rows", "quarantined_rows", "merged_orders", "merged_revenue")
+    entries = parts[0].toDF(*names)
+    for part in parts[1:]:
+        entries = entries.unionByName(part.toDF(*names))
+    files = entries.groupBy("file_name").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in names[1:4]],
+        F.sum("merged_revenue").cast("decimal(38,2)").alias("merged_revenue"),
+    )
+    accounts = _stage_all(store, {"landing_quarantine": malformed, "landing_files": files})
+    reports = _stage_reports(store, stored, params)
+    store.commit([sales, *accounts.values(), *reports.values()], tag=f"landing_build {params.run_ts}")
+    return store.read("landing_files")

@@ -15,7 +15,9 @@ from ledgerline.operators import analytics as A
 from ledgerline.operators import bronze as B
 from ledgerline.operators import checks as C
 from ledgerline.operators import gold as G
+from ledgerline.operators import history as H
 from ledgerline.operators import incremental as I
+from ledgerline.operators import purchasing as U
 from ledgerline.operators import silver as S
 from ledgerline.params import DEFAULT_RUN_TS, RunParams
 from ledgerline.plans import layers as L
@@ -23,6 +25,7 @@ from ledgerline.plans import pipeline as P
 from ledgerline.plans.store import TableStore, run_folder
 from ledgerline.sources.landing import parse_landing_lines
 from ledgerline.sources.raw import ACCEPTED_PAYMENT_METHODS, read_table
+from ledgerline.streaming.sales_ingest import replay_changes
 
 PARAMS = RunParams(run_ts=DEFAULT_RUN_TS)
 
@@ -275,6 +278,41 @@ def daily_revenue_window_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.daily_revenue_window(store, params)
 
 
+def silver_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace the four silver tables of a full build an hour later and count their rows."""
+    store = _store(spark, "silver_refresh")
+    raw = _raw(spark, base_dir)
+    P.full_build(raw, store, PARAMS, run_checks=False)
+    return P.silver_refresh(raw, store, PARAMS.at("2025-01-06 07:00:00")).tables
+
+
+def guarded_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the reports from sound sales rows only and return the quarantined ones."""
+    return P.guarded_build(_raw(spark, base_dir), _store(spark, "guarded_build"), PARAMS)
+
+
+def landing_files_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge a day's drop files into the tables of a full build and account for each file."""
+    store = _store(spark, "landing_files_build")
+    P.full_build(_raw(spark, base_dir), store, PARAMS, run_checks=False)
+    return P.landing_build(read_table(spark, base_dir, L.LANDING_LINES_TABLE_NAME), store, PARAMS.at(NEXT_RUN_TS))
+
+
+def order_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version that each order of the change log has had, and when it was valid."""
+    changes = B.bronze(read_table(spark, base_dir, L.CHANGE_LOG_TABLE_NAME), PARAMS)
+    typed = S.silver_sales_fact(changes, PARAMS, keep_extra_columns=True)
+    return H.version_history(typed.select("order_sk", "order_id", *H.VERSION_COLUMNS, "arrival_seq")).select(
+        "order_sk", "version", "order_id", *H.VERSION_COLUMNS, "valid_from_seq", "valid_to_seq", "is_current"
+    )
+
+
+def stream_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the change log into the sales table, folding its change sets meanwhile."""
+    changes = read_table(spark, base_dir, L.CHANGE_LOG_TABLE_NAME)
+    return replay_changes(changes, run_folder(spark, "stream_compaction")).current(with_sequence=True)
+
+
 def _store_with_first_sales(spark: SparkSession, base_dir: str, label: str) -> TableStore:
     store = _store(spark, label)
     store.replace({"sales_fact": silver_sales_fact(spark, base_dir)}, P.CLUSTER_BY, tag="first load")
@@ -395,3 +433,25 @@ def approx_distinct_customers_by_month(spark: SparkSession, base_dir: str) -> Da
 
 def approx_order_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.approx_order_amount_quantiles(sales_enriched(spark, base_dir))
+
+
+def customer_lifetime_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return U.customer_lifetime_cohorts(sales_enriched(spark, base_dir))
+
+
+def subcategory_cross_sell(spark: SparkSession, base_dir: str) -> DataFrame:
+    return U.subcategory_cross_sell(sales_enriched(spark, base_dir))
+
+
+def reorder_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _silver(spark, base_dir)
+    return U.reorder_report(s.sales, s.product_category, PARAMS.run_date)
+
+
+def supplier_profit_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = _silver(spark, base_dir)
+    return U.supplier_profit_report(s.sales, s.product_category)
+
+
+def category_name_normalisation_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return U.category_name_normalisation_audit(_raw(spark, base_dir).product_category, silver_sales_fact(spark, base_dir))

@@ -8,9 +8,11 @@ or not at all. A run that stops before its commit leaves the previous snapshots
 readable and its own folder unreferenced.
 
 The commit log is itself a Parquet dataset read with Spark, so the store works on
-any file system Spark can read (HDFS, object stores, local disk). It assumes one
-writer at a time per warehouse. Older snapshots are kept, which also allows
-reading a table as of an earlier commit; they are never deleted by this code.
+any file system Spark can read (HDFS, object stores, local disk). Each commit has a
+folder of its own in it, so commits made at the same time do not disturb each other,
+but two of them may get the same number: for tables that are replaced, the store
+assumes one writer at a time. Older snapshots are kept, which also allows reading a
+table as of an earlier commit; they are never deleted by this code.
 """
 
 from __future__ import annotations
@@ -84,7 +86,7 @@ class TableStore:
     # -- commit log ---------------------------------------------------------
     def log(self) -> DataFrame:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log_path)
+            return self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True).parquet(self._log_path)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -135,13 +137,13 @@ class TableStore:
         return Snapshot(table_name, path)
 
     def commit(self, snapshots: Sequence[Snapshot], tag: str | None = None) -> int:
-        """Publish staged snapshots together with one append to the commit log."""
+        """Publish staged snapshots together with one new entry in the commit log."""
         if not snapshots:
             return self.last_commit_id()
         commit_id = self.last_commit_id() + 1
         now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
         rows = [(commit_id, s.table_name, s.path, now, tag) for s in snapshots]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.parquet(f"{self._log_path}/{uuid.uuid4().hex}")
         return commit_id
 
     def replace(self, tables: Mapping[str, DataFrame], cluster_by: Mapping[str, Sequence[str]] | None = None,

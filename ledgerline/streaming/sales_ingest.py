@@ -7,22 +7,26 @@ micro-batch is handled by ``foreachBatch``:
    batch silver table (an extra ``promo_code`` column is kept as text);
 2. within the micro-batch only the last row per ``order_sk`` survives, by the
    feed's delivery sequence ``arrival_seq`` (a file offset or broker offset);
-3. the rows are appended as one change set, together with the day-level deltas
-   they cause to the daily revenue totals, in a single commit tagged with the
+3. the rows are appended as one change set in a commit tagged with the
    micro-batch id.
 
 The table is merge-on-read: its current content is, per ``order_sk``, the change
-with the highest ``arrival_seq``. A micro-batch therefore writes only its own
-rows, whatever the size of the table. Restarts are exactly-once: Spark's
+with the highest ``arrival_seq``. A micro-batch therefore reads and writes only its
+own rows, whatever the size of the table. Restarts are exactly-once: Spark's
 checkpoint records which files each micro-batch consumed, and a micro-batch that
 is replayed after a crash finds its tag already committed and writes nothing.
-``compact`` folds the change sets into one snapshot when reads get slow.
+
+``compact`` folds the change sets into one snapshot when reads get slow. The commit
+of a snapshot names every change set that it holds, so it may run beside any number
+of streams and other compactions: whatever they commit meanwhile is not named, and
+stays in the table as a change set of its own.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,13 +38,14 @@ from ledgerline.functions.arith import money
 from ledgerline.operators import bronze as B
 from ledgerline.operators import silver as S
 from ledgerline.params import TS_FORMAT, RunParams
-from ledgerline.plans.store import TableStore
+from ledgerline.plans.store import Snapshot, TableStore
 from ledgerline.sources.raw import SALES_COLUMNS, raw_schema
 
 SEQ = "arrival_seq"
 CHANGES = "sales_changes"
-DAILY_DELTAS = "daily_revenue_deltas"
 BASE = "sales_base"
+BASE_DAILY = "sales_base_daily"
+FOLDED = "sales_changes_folded"
 
 # Schema of the order files: the raw sales columns, the promo code, and the
 # delivery sequence of each row in the feed.
@@ -54,15 +59,25 @@ def _latest_per_key(df: DataFrame) -> DataFrame:
     return df.select("*", F.row_number().over(w).alias("_rn")).where(F.col("_rn") == 1).drop("_rn")
 
 
-def _day_contributions(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.where(F.col("order_date").isNotNull()).select(
-        "order_date",
-        (F.col("order_amount") * sign).alias("amount"),
-        F.lit(sign).alias("orders"),
-        F.when(F.col("order_amount").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).alias("amounts"),
+def _day_sums(rows: DataFrame, sign: int = 1) -> DataFrame:
+    """What ``rows`` add to each day's totals, or take away with ``sign`` -1."""
+    return rows.where(F.col("order_date").isNotNull()).groupBy("order_date").agg(
+        (F.sum("order_amount") * sign).cast("decimal(38,2)").alias("amount"),
+        (F.count("*") * sign).alias("orders"),
+        (F.count("order_amount") * sign).alias("amounts"),
     )
 
 
+@dataclass(frozen=True)
+class _State:
+    """The newest snapshot, if any, and the change sets that it does not hold."""
+
+    base: str | None
+    base_daily: str | None
+    compaction: str
+    open_changes: tuple[str, ...]
+
+
 class SalesStream:
     """State of one streaming sales table under ``root``."""
 
@@ -71,38 +86,66 @@ class SalesStream:
         self.store = TableStore(spark, root)
 
     # -- reads --------------------------------------------------------------
-    def _union(self, table: str, after_commit: int | None = None) -> DataFrame | None:
-        paths = [s.path for s in self.store.history(table, after_commit)]
-        if not paths:
-            return None
-        return self.spark.read.parquet(*paths)
-
-    def changes(self) -> DataFrame | None:
-        if self.store.exists(BASE):
-            snap = self.store.snapshot(BASE)
-            base = self.spark.read.parquet(snap.path)
-            changes = self._union(CHANGES, after_commit=int(snap.tag.rpartition("covers=")[2]))
-        else:
-            base, changes = None, self._union(CHANGES)
-        if base is None:
-            return changes
-        if changes is None:
-            return base
-        return base.unionByName(changes)
-
-    def current(self) -> DataFrame:
+    def _state(self) -> _State:
+        """Resolve one reading of the commit log (a few rows per commit, no data)."""
+        log = self.store.log().where(F.col("table_name").isin(CHANGES, BASE, BASE_DAILY, FOLDED)).collect()
+        changes = [r.path for r in sorted(log, key=lambda r: (r.commit_id, r.path)) if r.table_name == CHANGES]
+        bases = [r for r in log if r.table_name == BASE]
+        if not bases:
+            return _State(None, None, "", tuple(changes))
+        # Every snapshot is right together with the change sets that it lacks, so among
+        # compactions that got the same number any will do.
+        newest = max(bases, key=lambda r: (r.commit_id, r.tag))
+        daily = next(r.path for r in log if r.table_name == BASE_DAILY and r.tag == newest.tag)
+        folded: dict[str, set[str]] = {}
+        for r in log:
+            if r.table_name == FOLDED:
+                folded.setdefault(r.tag.split()[0], set()).add(r.path)
+        before = {r.tag.split()[0]: r.tag.split()[1].removeprefix("on:") for r in bases}
+        held: set[str] = set()
+        name = newest.tag.split()[0]
+        while name in before:
+            held |= folded.get(name, set())
+            name = before[name]
+        return _State(newest.path, daily, newest.tag.split()[0], tuple(p for p in changes if p not in held))
+
+    def _versions(self, state: _State) -> DataFrame | None:
+        parts = [self.spark.read.parquet(*paths) for paths in ([state.base] if state.base else [], state.open_changes) if paths]
+        return parts[0].unionByName(parts[-1]) if len(parts) == 2 else parts[0] if parts else None
+
+    def has_open_changes(self) -> bool:
+        """Whether any change set is not yet part of a snapshot."""
+        return bool(self._state().open_changes)
+
+    def current(self, with_sequence: bool = False) -> DataFrame:
         """One row per ``order_sk``: the last delivered version."""
-        changes = self.changes()
-        if changes is None:
-            return self.spark.createDataFrame([], _typed_schema(self.spark))
-        return _latest_per_key(changes).select(*STREAM_COLUMNS)
+        columns = STREAM_COLUMNS + ((SEQ,) if with_sequence else ())
+        versions = self._versions(self._state())
+        if versions is None:
+            return self.spark.createDataFrame([], _typed_schema(self.spark)).select(*columns)
+        return _latest_per_key(versions).select(*columns)
 
     def daily_totals(self) -> DataFrame:
-        """Daily revenue, distinct orders and mean order value, summed from per-batch deltas."""
-        deltas = self._union(DAILY_DELTAS)
-        if deltas is None:
-            deltas = self.spark.createDataFrame([], "order_date date, amount decimal(38,2), orders bigint, amounts bigint")
-        g = deltas.groupBy("order_date").agg(
+        """Daily revenue, distinct orders and mean order value of the current table.
+
+        The newest snapshot comes with its totals. Only orders that changed since are looked up
+        in it, to replace their share.
+        """
+        state = self._state()
+        sums = [self.spark.createDataFrame([], "order_date date, amount decimal(38,2), orders bigint, amounts bigint")]
+        if state.base_daily:
+            sums.append(self.spark.read.parquet(state.base_daily))
+        if state.open_changes:
+            changed = self.spark.read.parquet(*state.open_changes)
+            if state.base:
+                replaced = self.spark.read.parquet(state.base).join(changed.select("order_sk"), "order_sk", "left_semi")
+                sums.append(_day_sums(replaced, -1))
+                changed = changed.unionByName(replaced)
+            sums.append(_day_sums(_latest_per_key(changed)))
+        total = sums[0]
+        for more in sums[1:]:
+            total = total.unionByName(more)
+        g = total.groupBy("order_date").agg(
             F.sum("amount").alias("amount"), F.sum("orders").alias("orders"), F.sum("amounts").alias("amounts")
         )
         return g.where(F.col("orders") > 0).select(
@@ -124,45 +167,23 @@ class SalesStream:
             return False
         params = RunParams(run_ts=run_ts) if run_ts else RunParams()
         typed = S.silver_sales_fact(B.bronze(batch, params), params, keep_extra_columns=True)
-        staged_rows = self.store.stage(CHANGES, _latest_per_key(typed).withColumn("_batch", F.lit(batch_id)))
-        rows = self.spark.read.parquet(staged_rows.path)
-        keys = rows.select("order_sk")
-        before = self.changes()
-        if before is None:
-            previous = None
-        else:
-            previous = _latest_per_key(before.join(keys, "order_sk", "left_semi"))
-        if previous is None:
-            winners, losers = rows, None
-        else:
-            both = _latest_per_key(previous.unionByName(rows, allowMissingColumns=True))
-            new = both.join(previous.select("order_sk", F.col(SEQ).alias("_old")), "order_sk", "left")
-            winners = new.where(F.col("_old").isNull() | (F.col(SEQ) != F.col("_old"))).drop("_old")
-            losers = previous.join(winners.select("order_sk"), "order_sk", "left_semi")
-        contributions = _day_contributions(winners, 1)
-        if losers is not None:
-            contributions = contributions.unionByName(_day_contributions(losers, -1))
-        deltas = contributions.groupBy("order_date").agg(
-            F.sum("amount").cast("decimal(38,2)").alias("amount"),
-            F.sum("orders").cast("bigint").alias("orders"),
-            F.sum("amounts").cast("bigint").alias("amounts"),
-        )
-        staged_deltas = self.store.stage(DAILY_DELTAS, deltas)
-        self.store.commit([staged_rows, staged_deltas], tag=tag)
+        self.store.commit([self.store.stage(CHANGES, _latest_per_key(typed))], tag=tag)
         return True
 
-    def compact(self) -> None:
-        """Fold all change sets into one base snapshot (readers switch atomically).
+    def compact(self) -> bool:
+        """Fold all change sets committed so far into one snapshot; False if there are none.
 
-        The snapshot's tag names the last commit that it covers. Micro-batches committed while
-        it is being written come after that one, so readers still add them.
+        No row of the table changes. Readers switch to the snapshot with its commit, which also
+        names the change sets in it.
         """
-        covered = self.store.last_commit_id()
-        changes = self.changes()
-        if changes is None:
-            return
-        snap = self.store.stage(BASE, _latest_per_key(changes))
-        self.store.commit([snap], tag=f"compact={uuid.uuid4().hex[:8]} covers={covered}")
+        state = self._state()
+        if not state.open_changes:
+            return False
+        rows = self.store.stage(BASE, _latest_per_key(self._versions(state)))
+        daily = self.store.stage(BASE_DAILY, _day_sums(self.spark.read.parquet(rows.path)))
+        names = [Snapshot(FOLDED, path) for path in state.open_changes]
+        self.store.commit([rows, daily, *names], tag=f"compact:{uuid.uuid4().hex} on:{state.compaction}")
+        return True
 
 
 def _typed_schema(spark: SparkSession):
@@ -205,6 +226,30 @@ def start_sales_stream(
     return writer.start()
 
 
+def replay_changes(changes: DataFrame, table_root: str, batches: int = 3) -> SalesStream:
+    """Load a stored change log through the stream, compacting the table while the stream commits.
+
+    The log is written as order files in two parts. The stream takes each part in about ``batches``
+    micro-batches, ends, and resumes from its checkpoint with the next. The last compaction leaves
+    the whole table in one snapshot (``current`` reads it). The changes may come in any order.
+    """
+    spark = changes.sparkSession
+    incoming, checkpoint = f"{table_root}/incoming", f"{table_root}/checkpoint"
+    table = SalesStream(spark, table_root)
+    part = F.pmod(F.xxhash64(SEQ), F.lit(2))
+    for number in range(2):
+        folder = f"{incoming}/part-{number}"
+        changes.where(part == number).repartition(SEQ).write.parquet(folder)
+        files = spark.read.parquet(folder).select("_metadata.file_path").distinct().count()
+        query = start_sales_stream(spark, f"{incoming}/part-*", table_root, checkpoint, max_files_per_trigger=-(-files // batches) or None)
+        while query.isActive and not table.has_open_changes():
+            query.awaitTermination(1)
+        table.compact()
+        query.awaitTermination()
+    table.compact()
+    return table
+
+
 def flagged_orders_view(current: DataFrame) -> DataFrame:
     """Orders whose current version has a high discount or high shipping."""
     flagged = F.coalesce(F.col("is_high_discount"), F.lit(False)) | F.coalesce(F.col("is_high_shipping"), F.lit(False))

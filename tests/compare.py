@@ -17,6 +17,7 @@ RAW_TABLES = (
     "raw_products",
     "raw_product_category",
     "landing_lines",
+    "sales_change_log",
 )
 
 
