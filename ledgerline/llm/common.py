@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterable, Iterator
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,14 +19,29 @@ WORD_BREAK = r"[\x20\x09-\x0D]+"
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor shares.
 
-    A folder of this process is used only where the session names none, as in a local test.
+    A folder of this process is used only in local mode, and only where the session names none.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(context.getConf().get("spark.checkpoint.dir") or tempfile.mkdtemp())
+        folder = context.getConf().get("spark.checkpoint.dir")
+        if not folder and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        context.setCheckpointDir(folder or tempfile.mkdtemp())
     return context.getCheckpointDir()
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """The path of a new folder in the shared folder."""
+    return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a compressed table in the shared folder and read it back: for wide or large results."""
+    folder = new_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared folder, so that lost executors cost nothing that was done before."""
     shared_folder(df.sparkSession)

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, html_extraction, language_id, line_dedup, paragraph_dedup, piece_tokenizer, quality_rules, repeated_strings, simhash, suffix_tree_lm
-from .common import held_out
+from . import decontamination, html_extraction, language_id, line_dedup, paragraph_dedup, piece_tokenizer, quality_rules, repeated_strings, simhash, suffix_tree_lm, vector_codes, warc
+from .common import held_out, new_folder
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,27 @@ def repeated_strings_removed(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copied_paragraphs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Paragraphs of every document that equal or nearly equal an earlier one."""
     return paragraph_dedup.near_copies(_table(spark, base_dir, "documents"))
+
+
+def vector_code_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding as 16 codebook indexes, with the errors that this makes."""
+    vectors = _table(spark, base_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"), "label")
+    coded, books = vector_codes.compress(vectors, parts=16, entries=64, rounds=2, scale=256)
+    code = F.lower(F.array_join(F.transform("codes", lambda x: F.lpad(F.hex(x.cast("bigint")), 2, "0")), ""))
+    return vector_codes.label_errors(coded).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256")
+    )
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What web archives of all pages hold, after every record was given a gzip member of its own."""
+    pages = _table(spark, base_dir, "pages").select(F.col("page_id").alias("record_id"), "url", F.col("html").cast("binary").alias("payload"))
+    folder = new_folder(spark, "archives")
+    archives = warc.normalise_archives(warc.write_archives(pages, f"{folder}/whole"), f"{folder}/records")
+    return warc.read_archives(archives).select(
+        F.col("record_id").cast("bigint").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("bigint").alias("refers_to"),
+    )
