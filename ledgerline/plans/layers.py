@@ -10,7 +10,8 @@ from ledgerline.operators import bronze as B
 from ledgerline.operators import enriched as E
 from ledgerline.operators import silver as S
 from ledgerline.params import RunParams
-from ledgerline.sources.raw import read_table
+from ledgerline.sources.landing import read_csv_files, write_csv_files
+from ledgerline.sources.raw import CUSTOMER_COLUMNS, PRODUCT_CATEGORY_COLUMNS, PRODUCT_COLUMNS, SALES_COLUMNS, read_table
 
 RAW_TABLE_NAMES = {
     "sales": "raw_sales_fact",
@@ -18,6 +19,12 @@ RAW_TABLE_NAMES = {
     "products": "raw_products",
     "product_category": "raw_product_category",
 }
+RAW_COLUMNS = {
+    "raw_sales_fact": SALES_COLUMNS,
+    "raw_customers": CUSTOMER_COLUMNS,
+    "raw_products": PRODUCT_COLUMNS,
+    "raw_product_category": PRODUCT_CATEGORY_COLUMNS,
+}
 INCREMENT_TABLE_NAME = "raw_sales_increment"
 LANDING_LINES_TABLE_NAME = "landing_lines"
 CHANGE_LOG_TABLE_NAME = "sales_change_log"
@@ -42,6 +49,17 @@ def load_raw(spark: SparkSession, base_dir: str) -> Tables:
     return Tables(**{k: read_table(spark, base_dir, v) for k, v in RAW_TABLE_NAMES.items()})
 
 
+def write_raw_files(raw: Tables, folder: str) -> None:
+    """Export the raw tables as CSV files, one folder each."""
+    for attribute, name in RAW_TABLE_NAMES.items():
+        write_csv_files(getattr(raw, attribute), f"{folder}/{name}")
+
+
+def load_raw_files(spark: SparkSession, folder: str) -> Tables:
+    """The four raw tables from CSV files, one folder each."""
+    return Tables(**{k: read_csv_files(spark, f"{folder}/{name}", RAW_COLUMNS[name]) for k, name in RAW_TABLE_NAMES.items()})
+
+
 def bronze_layer(raw: Tables, params: RunParams) -> Tables:
     return Tables(
         sales=B.bronze_sales_fact(raw.sales, params),

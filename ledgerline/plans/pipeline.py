@@ -237,6 +237,42 @@ def incremental_build(raw: L.Tables, batch_raw: DataFrame, store: TableStore, pa
     return RunResult(_counts(store.spark, {**stored, **_read_staged(store, gold_staged)}))
 
 
+def revenue_restatement(store: TableStore, before: int, after: int) -> DataFrame:
+    """Which monthly category figures changed between two commits, and by what.
+
+    ``before`` and ``after`` are commits of builds that stored the silver tables and the reports. Revenue
+    of orders that the first one did not hold is new; the rest of the difference is corrections.
+    """
+    keys = ["order_month", "category_name"]
+    old, new = (
+        store.read("revenue_by_category_monthly", commit).select(*keys, F.col("total_revenue").alias(f"revenue_{side}"), F.col("total_orders").alias(f"orders_{side}"))
+        for commit, side in ((before, "before"), (after, "after"))
+    )
+    tables = {name: store.read(name, after) for name in SILVER_TABLES}
+    known = store.read("sales_fact", before).select("order_sk").distinct()
+    tables["sales_fact"] = tables["sales_fact"].join(known, "order_sk", "left_anti")
+    added = L.enriched_view(L.Tables(*(tables[name] for name in SILVER_TABLES)))
+    added = added.groupBy(*keys).agg(F.sum("order_amount").alias("new_order_revenue"))
+
+    # Groups are few; NULL months are a group of their own.
+    columns = ("revenue_before", "revenue_after", "orders_before", "orders_after", "new_order_revenue")
+    parts = [df.select(*keys, *[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in columns]) for df in (old, new, added)]
+    groups = parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy(*keys).agg(*[F.max(c).alias(c) for c in columns])
+    changed = ~F.col("revenue_before").eqNullSafe(F.col("revenue_after")) | ~F.col("orders_before").eqNullSafe(F.col("orders_after"))
+    zero = F.lit(0).cast("decimal(38,2)")
+    fresh = F.coalesce(F.col("new_order_revenue").cast("decimal(38,2)"), zero)
+    correction = F.coalesce("revenue_after", zero) - F.coalesce("revenue_before", zero) - fresh
+    return groups.where(changed).select(
+        *keys,
+        "revenue_before",
+        "revenue_after",
+        F.coalesce("orders_before", F.lit(0)).alias("orders_before"),
+        F.coalesce("orders_after", F.lit(0)).alias("orders_after"),
+        fresh.alias("new_order_revenue"),
+        correction.cast("decimal(38,2)").alias("correction_revenue"),
+    )
+
+
 def gold_refresh(store: TableStore, params: RunParams) -> RunResult:
     """Rebuild the seven gold reports from the stored silver tables, which are only read."""
     validate_window(params.start_date, params.end_date)
@@ -264,19 +300,24 @@ def daily_revenue_window(store: TableStore, params: RunParams) -> DataFrame:
 QUARANTINE = "sales_quarantine"
 
 
+def _quarantined(failed: DataFrame, params: RunParams) -> DataFrame:
+    return failed.withColumns({"quarantined_on": F.lit(params.run_date), "is_resolved": F.lit(False)})
+
+
 def guarded_build(raw: L.Tables, store: TableStore, params: RunParams) -> DataFrame:
     """A full build whose reports rest only on sales rows that pass every row check.
 
     Each distinct raw sales row goes either to the silver sales table or, as raw text with the
-    names of its failed checks, to the quarantine table, which is returned. All 12 tables are
-    committed together.
+    names of its failed checks and the day of the load, to the quarantine table, which is returned.
+    All 12 tables are committed together.
     """
     validate_window(params.start_date, params.end_date)
     judged = _materialise(store, guard.judge_sales(raw.sales, params), "judged_sales")
     passed = F.size("failed_checks") == 0
     sound = L.Tables(judged.where(passed).drop("failed_checks"), raw.customers, raw.products, raw.product_category)
     silver = L.silver_layer(L.bronze_layer(sound, params), params)
-    staged = _stage_all(store, {**_silver_tables(silver), QUARANTINE: judged.where(~passed)})
+    held = _quarantined(judged.where(~passed), params)
+    staged = _stage_all(store, {**_silver_tables(silver), QUARANTINE: held})
     reports = _stage_reports(store, _read_staged(store, staged), params)
     store.commit([*staged.values(), *reports.values()], tag=f"guarded_build {params.run_ts}")
     return store.read(QUARANTINE)
@@ -325,3 +366,33 @@ def landing_build(lines: DataFrame, store: TableStore, params: RunParams) -> Dat
     reports = _stage_reports(store, stored, params)
     store.commit([sales, *accounts.values(), *reports.values()], tag=f"landing_build {params.run_ts}")
     return store.read("landing_files")
+
+
+def quarantine_release(batch: DataFrame, store: TableStore, params: RunParams) -> DataFrame:
+    """The next guarded load: publish the sound rows of a batch, and keep the quarantine up to date.
+
+    The store must hold the tables of a guarded build. Rows are judged within the batch alone. A
+    sound row replaces the published one with its trimmed order id, or is added. Rows that fail join the
+    quarantine, and quarantined rows of earlier loads whose order the batch corrects are marked as
+    resolved. The published sales, the quarantine and the seven reports are committed together.
+    """
+    validate_window(params.start_date, params.end_date)
+    judged = _materialise(store, guard.judge_sales(batch, params), "judged_batch")
+    passed = F.size("failed_checks") == 0
+    typed = S.silver_sales_fact(B.bronze(judged.where(passed).drop("failed_checks"), params), params, keep_extra_columns=True)
+    sound = _materialise(store, typed, "sound_batch")
+    stored = {name: store.read(name) for name in SILVER_TABLES}
+    # Published ids are unique after trimming, though their keys hash the untrimmed text.
+    sales = store.stage("sales_fact", I.merge_schema_evolution(stored["sales_fact"], sound, "order_id", validate=False), CLUSTER_BY["sales_fact"])
+    stored["sales_fact"] = store.spark.read.parquet(sales.path)
+
+    corrected = sound.select(F.col("order_id").alias("_id"), F.lit(True).alias("_corrected"))
+    earlier = store.read(QUARANTINE).join(corrected, F.trim("order_id") == F.col("_id"), "left")
+    earlier = earlier.withColumn("is_resolved", F.col("is_resolved") | F.coalesce("_corrected", F.lit(False)))
+    columns = [*batch.columns, "failed_checks", "quarantined_on", "is_resolved"]
+    both = _quarantined(judged.where(~passed), params).unionByName(earlier.drop("_id", "_corrected"), allowMissingColumns=True)
+    held = store.stage(QUARANTINE, both.select(*columns))
+    reports = _stage_reports(store, stored, params)
+    store.commit([sales, held, *reports.values()], tag=f"quarantine_release {params.run_ts}")
+    return store.read(QUARANTINE)
+

@@ -288,7 +288,33 @@ def silver_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def guarded_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the reports from sound sales rows only and return the quarantined ones."""
-    return P.guarded_build(_raw(spark, base_dir), _store(spark, "guarded_build"), PARAMS)
+    held = P.guarded_build(_raw(spark, base_dir), _store(spark, "guarded_build"), PARAMS)
+    return held.drop("quarantined_on", "is_resolved")
+
+
+def quarantine_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the later batch on top of a guarded build and return the quarantine of both loads."""
+    store = _store(spark, "quarantine_release")
+    P.guarded_build(_raw(spark, base_dir), store, PARAMS)
+    return P.quarantine_release(_increment_raw(spark, base_dir), store, PARAMS.at(NEXT_RUN_TS))
+
+
+def revenue_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The published monthly figures that the later batch changed, by corrections and by new orders."""
+    store = _store(spark, "revenue_restatement")
+    raw = _raw(spark, base_dir)
+    P.full_build(raw, store, PARAMS, run_checks=False)
+    before = store.last_commit_id()
+    P.incremental_build(raw, _increment_raw(spark, base_dir), store, PARAMS.at(NEXT_RUN_TS))
+    return P.revenue_restatement(store, before, store.last_commit_id())
+
+
+def csv_files_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the raw tables as CSV files, build everything from these, and return the enriched sales."""
+    store = _store(spark, "csv_files_build")
+    L.write_raw_files(_raw(spark, base_dir), f"{store.root}/csv")
+    P.full_build(L.load_raw_files(spark, f"{store.root}/csv"), store, PARAMS, run_checks=False)
+    return L.enriched_view(L.Tables(*(store.read(name) for name in P.SILVER_TABLES)))
 
 
 def landing_files_build(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -341,10 +367,14 @@ def clustered_write(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _typed_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The later batch typed at the next run, identical raw rows counted once, no watermark filter."""
+    """The later batch typed at the next run, identical raw rows counted once, no watermark filter.
+
+    It is written once, since a merge reads it for its key test, to find replaced rows and to add it.
+    """
     params = PARAMS.at(NEXT_RUN_TS)
     raw = I.distinct_batch(_increment_raw(spark, base_dir))
-    return S.silver_sales_fact(B.bronze(raw, params), params, keep_extra_columns=True)
+    typed = S.silver_sales_fact(B.bronze(raw, params), params, keep_extra_columns=True)
+    return spark.read.parquet(_store(spark, "typed_batch").stage("sales_batch", typed).path)
 
 
 def merge_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -379,7 +409,10 @@ def csv_landing_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revenue_by_tier_and_category(spark: SparkSession, base_dir: str) -> DataFrame:
     silver = _silver(spark, base_dir)
-    enriched = L.enriched_view(silver)
+    # The star join is written once and read for the tiers and for the revenue.
+    columns = ("order_sk", "customer_id", "order_amount", "category_name")
+    joined = _store(spark, "tiers").stage("sales_enriched", L.enriched_view(silver).select(*columns))
+    enriched = spark.read.parquet(joined.path)
     return A.revenue_by_tier_and_category(enriched, G.customer_segments(enriched, silver.customers, PARAMS))
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators import checks as C
@@ -200,6 +200,39 @@ def _row_condition(check: str, column: str, args: dict, params: RunParams):
     raise ValueError(check)
 
 
+def _groups(check: str, column: str | None, args: dict) -> tuple[Column, list[str], int] | None:
+    """For a check that counts groups of equal rows: which rows it looks at, what makes them equal,
+    and from how many equal rows on a group is a violation. None for any other check."""
+    c = F.col(column) if column else None
+    if check == "unique":
+        return c.isNotNull(), [column], 2
+    if check == "accepted_values":
+        return c.isNotNull() & ~c.isin(list(args["values"])), [column], 1
+    if check == "positive_amount":
+        return c <= 0, [column], 1
+    if check == "values_not_blank":
+        return C.is_blank(c, args.get("additional_values", ())), [column], 1
+    if check == "grain_is_unique":
+        return F.lit(True), list(args["grain_columns"]), 2
+    if check == "no_duplicate_surrogate_keys":
+        return F.lit(True), [column, args["natural_key"]], 2
+    return None
+
+
+def _group_counts(df: DataFrame, items: list[tuple[int, Column, list[str], int]]) -> dict[int, int]:
+    """Violating groups of all grouped checks of a table, from one scan and one shuffle.
+
+    Each check turns the rows it looks at into (check, values) pairs, which are counted together.
+    """
+    entries = [
+        F.when(rows, F.struct(F.lit(i).alias("i"), F.lit(least).alias("least"), F.array(*[F.col(k).cast("string") for k in keys]).alias("key")))
+        for i, rows, keys, least in items
+    ]
+    found = df.select(F.explode(F.array(*entries)).alias("e")).where("e IS NOT NULL").select("e.*")
+    groups = found.groupBy("i", "least", "key").count().where("count >= least").groupBy("i").count()
+    return {i: 0 for i, *_ in items} | {r["i"]: r["count"] for r in groups.collect()}
+
+
 def _violations(check: str, table: str, column: str | None, args: dict, tables: Mapping[str, DataFrame],
                 params: RunParams) -> DataFrame:
     df = tables[table]
@@ -246,16 +279,20 @@ def check_suite_report(tables: Mapping[str, DataFrame], params: RunParams,
 
     ``violations`` counts the rows the check returns (violating rows for row-level
     checks, violating values or groups for grouped ones); ``status`` is ``pass``
-    when it is 0 and ``fail`` otherwise. Instances run as concurrent Spark jobs;
-    each returns a single count, so only one number per instance reaches the Spark driver.
+    when it is 0 and ``fail`` otherwise. A table is scanned once for all its row-level checks and
+    once for all that count groups of equal rows; the few others run on their own. These jobs run
+    concurrently, and only one number per instance reaches the Spark driver.
     """
     fused: dict[str, list[tuple[int, str, str, dict]]] = {}
-    grouped: list[tuple[int, DataFrame]] = []
+    grouped: dict[str, list[tuple[int, Column, list[str], int]]] = {}
+    single: list[tuple[int, DataFrame]] = []
     for i, (table, column, check, args) in enumerate(declared):
         if check in ROW_LEVEL:
             fused.setdefault(table, []).append((i, column, check, args))
+        elif groups := _groups(check, column, args):
+            grouped.setdefault(table, []).append((i, *groups))
         else:
-            grouped.append((i, _violations(check, table, column, args, tables, params)))
+            single.append((i, _violations(check, table, column, args, tables, params)))
 
     def fused_counts(table: str) -> dict[int, int]:
         items = fused[table]
@@ -266,11 +303,12 @@ def check_suite_report(tables: Mapping[str, DataFrame], params: RunParams,
 
     counts: dict[int, int] = {}
     with ThreadPoolExecutor(max_workers=max_concurrent_jobs) as pool:
-        fused_jobs = [pool.submit(fused_counts, t) for t in fused]
-        grouped_jobs = {i: pool.submit(df.count) for i, df in grouped}
-        for job in fused_jobs:
+        jobs = [pool.submit(_group_counts, tables[t], items) for t, items in grouped.items()]
+        jobs += [pool.submit(fused_counts, t) for t in fused]
+        single_jobs = {i: pool.submit(df.count) for i, df in single}
+        for job in jobs:
             counts.update(job.result())
-        for i, job in grouped_jobs.items():
+        for i, job in single_jobs.items():
             counts[i] = int(job.result())
 
     spark = next(iter(tables.values())).sparkSession
