@@ -1,10 +1,10 @@
 """Quality rules whose cutoffs are chosen with a guarantee.
 
-A rule rejects a document when a measure of its text lies above a cutoff. For each stratum the
-cutoffs are chosen on labelled documents: a cutoff is allowed only if an exact binomial test
-shows that it rejects at most a given share of the good ones, and the error of all tests
-together is bounded. Among the allowed cutoffs the most useful is taken. Everything is built
-from DataFrame functions.
+A document is rejected when any measure of its text lies above the cutoff of its stratum. The cutoff
+is chosen on labelled documents of that stratum: it is allowed only if an exact binomial test shows
+that all measures together reject at most a given share of the good ones, and the error of all tests
+together is bounded. Among the allowed cutoffs the most useful is taken. Everything is built from
+DataFrame functions.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from .common import WORD_BREAK, cut_lineage
 
 #: Measures of a text that are higher in worse documents.
 MEASURES = ("symbol_share", "shout_share", "digit_share", "line_repeat_share", "word_repeat_share")
-#: Cutoffs tried for every measure, from lenient to strict.
+#: Cutoffs tried, from lenient to strict.
 CUTOFFS = (0.8, 0.6, 0.45, 0.35, 0.25, 0.18, 0.12, 0.08, 0.05, 0.03)
 _WINDOW = 8
 
@@ -103,34 +103,31 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 
 
 def select_cutoffs(labelled: DataFrame, most_rejected: float = 0.05, error: float = 0.1, cost: float = 20) -> DataFrame:
-    """Choose a cutoff for every stratum and measure from labelled documents.
+    """Choose a cutoff for every stratum from its labelled documents.
 
-    ``labelled`` has ``stratum``, ``good`` and the measures. The null hypothesis of a cutoff is
-    that it rejects more than ``most_rejected`` of the good documents. Cutoffs are tested from
-    lenient to strict, and the first that fails ends the sequence, so one sequence needs no
-    correction within itself; ``error`` is divided by the number of sequences (Bonferroni). With
-    probability 1 - ``error`` no chosen cutoff rejects more than allowed.
+    ``labelled`` has ``stratum``, ``good`` and ``worst``, the highest measure. The null hypothesis of a
+    cutoff is that more than ``most_rejected`` of the stratum's good documents lie above it. Cutoffs are
+    tested from lenient to strict, and the first that fails ends the sequence, so a stratum needs no
+    correction within itself; ``error`` is divided by the number of strata (Bonferroni). With
+    probability 1 - ``error`` no chosen cutoff rejects more than allowed, in any stratum.
 
     Of the allowed cutoffs, the one with the highest share of bad documents caught is taken, less
     ``cost`` times the share of good ones rejected; the most lenient of equals, and none if that
-    is not above 0. Returns ``stratum`` (NULL for all
-    documents together), ``measure`` and ``cutoff``.
+    is not above 0. Returns ``stratum`` and ``cutoff``. A stratum with too few labels to prove one has none.
     """
-    long = labelled.select("stratum", "good", F.explode(F.create_map(*(x for m in MEASURES for x in (F.lit(m), F.col(m))))).alias("measure", "value"))
-    long = long.withColumn("stratum", F.explode(F.array(F.struct(F.lit(False).alias("all"), F.col("stratum").alias("name")), F.struct(F.lit(True).alias("all"), F.lit(None).cast("string").alias("name")))))
-    over = [F.count_if(F.col("good") & (F.col("value") > c)).alias(f"good{i}") for i, c in enumerate(CUTOFFS)]
-    over += [F.count_if(~F.col("good") & (F.col("value") > c)).alias(f"bad{i}") for i, c in enumerate(CUTOFFS)]
-    counts = long.groupBy("stratum", "measure").agg(F.count_if("good").alias("n_good"), F.count_if(~F.col("good")).alias("n_bad"), *over)
-    sequences = counts.agg(F.count("*").alias("sequences"))
+    over = [F.count_if(F.col("good") & (F.col("worst") > c)).alias(f"good{i}") for i, c in enumerate(CUTOFFS)]
+    over += [F.count_if(~F.col("good") & (F.col("worst") > c)).alias(f"bad{i}") for i, c in enumerate(CUTOFFS)]
+    counts = labelled.groupBy("stratum").agg(F.count_if("good").alias("n_good"), F.count_if(~F.col("good")).alias("n_bad"), *over)
+    strata = counts.agg(F.count("*").alias("strata"))
     tried = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(c).alias("cutoff"), F.col(f"good{i}").alias("k"), F.col(f"bad{i}").alias("caught")) for i, c in enumerate(CUTOFFS)))
-    tested = counts.crossJoin(sequences).select("stratum", "measure", "n_good", "n_bad", "sequences", F.inline(tried))
-    passed = (F.col("k") < F.col("n_good") * most_rejected) & (binomial_tail(F.col("k"), F.col("n_good"), most_rejected) <= F.lit(error) / F.col("sequences"))
+    tested = counts.crossJoin(strata).select("stratum", "n_good", "n_bad", "strata", F.inline(tried))
+    passed = (F.col("k") < F.col("n_good") * most_rejected) & (binomial_tail(F.col("k"), F.col("n_good"), most_rejected) <= F.lit(error) / F.col("strata"))
     tested = tested.withColumn("failed", F.when(F.coalesce(passed, F.lit(False)), F.lit(None)).otherwise(F.col("i")))
     gain = F.try_divide("caught", "n_bad") - cost * F.try_divide("k", "n_good")
     each = F.sort_array(F.collect_list(F.struct(gain.alias("gain"), (-F.col("i")).alias("order"), "cutoff")), asc=False)
-    chosen = tested.groupBy("stratum", "measure").agg(each.alias("each"), F.coalesce(F.min("failed"), F.lit(len(CUTOFFS))).alias("stop"))
+    chosen = tested.groupBy("stratum").agg(each.alias("each"), F.coalesce(F.min("failed"), F.lit(len(CUTOFFS))).alias("stop"))
     best = F.get(F.filter("each", lambda x: (-x["order"] < F.col("stop")) & (x["gain"] > 0)), F.lit(0))
-    return chosen.select("stratum", "measure", best["cutoff"].alias("cutoff")).where("cutoff IS NOT NULL")
+    return chosen.select("stratum", best["cutoff"].alias("cutoff")).where("cutoff IS NOT NULL")
 
 
 def apply_quality_rules(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", stratum_column: str = "lang", good_column: str = "quality") -> DataFrame:
@@ -139,24 +136,22 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, id_column: str = "do
     ``labels`` has the id and ``good_column`` (1: good, 0: bad, NULL: not labelled). A text fails
     the basic limits with fewer than 20 words, or when over 30% of its words are in repeated
     windows. ``kept`` is false then, and when a measure lies above the cutoff of the document's
-    stratum. Where a stratum has no cutoff of its own, because it has too few labels to prove
-    one, that of all documents together holds; without labels nothing more is rejected.
+    stratum. A stratum with too few labels to prove a cutoff has none: nothing more is rejected there,
+    whatever holds elsewhere.
 
     Returns one row per input row: the id, the counts, ``base_failed``, ``kept`` and the
-    measures. NULL strata form a stratum. Repeated rows are judged alike, and other columns are
-    ignored.
+    measures. NULL strata form a stratum. Repeated rows are judged alike, other columns are
+    ignored, and an empty table gives an empty result.
     """
     chosen = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(stratum_column).cast("string"), F.lit("")).alias("stratum"), F.col(text_column))
     stats = cut_lineage(text_statistics(chosen, text_column).select("*", *(c.alias(m) for m, c in measures().items())))
     good = labels.select(F.col(id_column).alias("id"), (F.col(good_column) == 1).alias("good")).dropna()
-    cutoffs = cut_lineage(select_cutoffs(stats.join(good, "id")))
-    limits = F.map_from_entries(F.collect_list(F.struct("measure", "cutoff")))
-    own = cutoffs.where("NOT stratum.all").groupBy(F.col("stratum.name").alias("stratum")).agg(limits.alias("own"))
-    common = cutoffs.where("stratum.all").agg(limits.alias("common"))
-    above = [F.col(m) > F.coalesce(F.col("own")[m], F.col("common")[m], F.lit(float("inf"))) for m in MEASURES]
+    worst = F.greatest(*MEASURES)
+    # One row per stratum.
+    cutoffs = cut_lineage(select_cutoffs(stats.join(good, "id").select("stratum", "good", worst.alias("worst"))))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    judged = stats.join(own, "stratum", "left").crossJoin(common).withColumn("base_failed", failed)
+    judged = stats.join(cutoffs, "stratum", "left").withColumn("base_failed", failed)
     return judged.select(
         F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ~F.greatest(*above)).alias("kept"), *MEASURES,
+        (~F.col("base_failed") & ~F.coalesce(worst > F.col("cutoff"), F.lit(False))).alias("kept"), *MEASURES,
     )

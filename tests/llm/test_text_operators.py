@@ -161,6 +161,29 @@ def test_quality_counts_equal_brute_force(spark, texts):
         assert r.word_chars == len(b"".join(words).decode()) and r.n_symbols == sum(c in "#*$%&|<>" for c in text)
 
 
+def test_a_cutoff_holds_only_where_its_stratum_proves_it(spark):
+    """Bad texts are worse everywhere, but what is bad in one stratum is normal in another."""
+    rows = [("strict", True, 0.01 * (i % 3)) for i in range(300)] + [("strict", False, 0.3)] * 50
+    rows += [("other", True, 0.3)] * 300 + [("other", False, 0.7)] * 50 + [("small", True, 0.0)] * 20 + [("small", False, 0.9)] * 9
+    labelled = spark.createDataFrame(rows, "stratum string, good boolean, worst double")
+    assert {r.stratum: r.cutoff for r in quality_rules.select_cutoffs(labelled).collect()} == {"strict": 0.25, "other": 0.6}
+
+
+def test_chosen_cutoffs_rarely_reject_more_than_allowed(spark):
+    """400 strata whose good texts lie evenly between 0 and 1: any cutoff below 0.95 rejects too many."""
+    source = random.Random(4)
+    rows = [(s, good, source.random()) for s in range(400) for good in [True] * 80 + [False] * 5]
+    labelled = spark.createDataFrame(rows, "stratum long, good boolean, worst double")
+    assert quality_rules.select_cutoffs(labelled, cost=0).isEmpty()
+
+
+def test_documents_without_rows_or_labels(spark, texts):
+    labels = spark.createDataFrame([], "doc_id bigint, quality int")
+    assert quality_rules.apply_quality_rules(documents(spark, []), labels).isEmpty()
+    judged = quality_rules.apply_quality_rules(documents(spark, texts), labels).collect()
+    assert len(judged) == len(texts) and all(r.kept is not r.base_failed for r in judged)
+
+
 def test_binomial_tail_is_exact(spark):
     cases = [(k, n) for n in (1, 15, 40, 3000) for k in (0, 1, n // 30)]
     rows = spark.createDataFrame(cases, "k bigint, n bigint").select("k", "n", quality_rules.binomial_tail(F.col("k"), F.col("n"), 0.05).alias("p"))
