@@ -53,8 +53,16 @@ LABELLED = (
     (80, 0.0, 60, 0.0, 70, 0.0, 0, 1, 1), (12, 0.0, 0, 0.0, 90, 0.0, 0, 1, 1), (1, 0.0, 0, 0.0, 40, 0.0, 0, 1, 1), (3, 0.0, 50, 0.0, 45, 0.0, 0, 1, 1),
     (1, 0.0, 2, 0.0, 3, 0.0, 0, 1, 1), (25, 0.3, 30, 0.0, 20, 0.1, 0, 1, 1), (6, 1.0, 40, 0.0, 60, 0.0, 0, 1, 1), (2, 0.0, 3, 1.0, 80, 0.0, 0, 1, 1),
     (15, 0.6, 70, 0.0, 0, 0.0, 0, 1, 1), (4, 0.0, 90, 0.0, 12, 0.3, 0, 1, 1), (200, 0.1, 6, 1.0, 1, 1.0, 0, 1, 1), (1, 0.0, 90, 0.0, 8, 0.2, 0, 1, 1),
+    # closing paragraphs after links, lists of linked references, and the headings of these
+    (50, 0.0, 14, 1.0, 0, 0.0, 0, 1, 1), (30, 0.0, 3, 1.0, 0, 0.0, 0, 1, 1), (9, 0.0, 12, 0.9, 0, 0.0, 0, 1, 1), (45, 0.0, 4, 1.0, 3, 1.0, 0, 1, 1),
+    (60, 0.0, 0, 0.0, 1, 1.0, 0, 1, 1), (35, 0.0, 2, 0.0, 2, 1.0, 0, 1, 1), (8, 0.0, 1, 1.0, 40, 0.0, 0, 1, 1), (20, 0.1, 2, 1.0, 2, 1.0, 0, 1, 1),
+    (2, 0.0, 40, 0.0, 0, 0.0, 0, 1, 1), (3, 0.0, 12, 0.0, 0, 0.0, 0, 1, 1), (2, 0.0, 3, 0.0, 2, 0.0, 0, 1, 1), (4, 0.0, 5, 0.0, 1, 1.0, 0, 1, 1),
+    (14, 1.0, 12, 1.0, 16, 1.0, 0, 1, 1), (11, 1.0, 1, 0.0, 13, 1.0, 0, 1, 1), (18, 1.0, 15, 1.0, 0, 0.0, 0, 1, 1), (1, 0.0, 70, 0.0, 12, 1.0, 0, 1, 1),
+    # the same on pages without an article element
+    (50, 0.0, 14, 1.0, 0, 0.0, 0, 0, 1), (35, 0.0, 40, 0.6, 0, 0.0, 0, 0, 1), (60, 0.0, 5, 1.0, 3, 1.0, 0, 0, 1),
     # lists of links inside an article
     (2, 1.0, 3, 1.0, 2, 1.0, 0, 1, 0), (4, 1.0, 2, 1.0, 5, 1.0, 0, 1, 0), (1, 1.0, 1, 1.0, 4, 1.0, 0, 1, 0), (6, 1.0, 5, 1.0, 7, 1.0, 0, 1, 0),
+    (3, 1.0, 2, 1.0, 0, 0.0, 0, 1, 0), (5, 1.0, 4, 1.0, 0, 0.0, 0, 1, 0), (2, 1.0, 60, 0.0, 3, 1.0, 0, 1, 0), (4, 1.0, 3, 1.0, 50, 0.0, 0, 1, 0),
     # article text on pages without an article element
     (75, 0.0, 60, 0.0, 80, 0.0, 0, 0, 1), (40, 0.1, 3, 0.0, 55, 0.0, 0, 0, 1), (25, 0.0, 30, 0.0, 2, 1.0, 0, 0, 1), (3, 0.0, 45, 0.0, 60, 0.0, 0, 0, 1),
     (6, 0.0, 2, 1.0, 70, 0.0, 0, 0, 1), (14, 0.0, 20, 0.0, 18, 0.0, 0, 0, 1), (120, 0.2, 0, 0.0, 0, 0.0, 0, 0, 1), (5, 0.0, 30, 0.0, 35, 0.1, 0, 0, 1),
