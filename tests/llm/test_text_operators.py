@@ -247,3 +247,19 @@ def test_empty_tables(spark):
     for operator in (line_dedup.remove_repeated_lines, simhash.near_duplicates, repeated_strings.remove_repeated_strings, paragraph_dedup.near_copies):
         assert operator(empty).count() == 0
     assert suffix_tree_lm.score_documents(empty, F.lit(True)).count() == 0
+
+
+def test_an_article_keeps_its_references_and_what_follows_them(spark):
+    """Paragraphs, a list of linked references and a closing paragraph that ends the page. All made up."""
+    first, last = prose(60, 60), prose(61, 50)
+    references = [prose(70 + i, 13) for i in range(4)]
+    items = "".join(f'<li><a href="/{i}">{x}</a></li>' for i, x in enumerate(references))
+    inside = f"<h1>Two words</h1><p>{first}</p><h2>References</h2><ul>{items}</ul><p>{last}</p>"
+    related = "<ul><li><a href=a>More</a><li><a href=b>Two words</a><li><a href=c>See all this</a></ul>"
+    pages = [(1, f"<body><nav><a href=/>Home</a></nav><article>{inside}</article></body>"), (2, f"<article><p>{first}</p>{related}</article>"), (2, f"<article><p>{first}</p>{related}</article>")]
+    pages += [(3, None), (4, ""), (5, "<p>" + f"{first} " * 3000)]
+    df = spark.createDataFrame([(i, "u", page, "clash") for i, page in pages], "page_id long, url string, html string, blocks string")
+    found = sorted((r.page_id, r.text) for r in html_extraction.extract_text(df).collect())
+    whole = "\n".join(["Two words", first, "References", *references, last])
+    assert found == [(1, whole), (2, first), (2, first), (3, ""), (4, ""), (5, " ".join([first] * 3000))]
+    assert html_extraction.extract_text(df.limit(0)).isEmpty()
