@@ -145,3 +145,38 @@ def category_name_normalisation_audit(raw_categories: DataFrame, sales: DataFram
             "revenue",
         )
     )
+
+
+def product_demand_forecast(sales: DataFrame, months: list[_dt.date], run_date: _dt.date) -> DataFrame:
+    """The units that each product should sell in the given months, with the actual ones where a month is over.
+
+    A month's total is expected to differ from that of the month before as it did a year ago (not at
+    all if that is unknown), and each product to keep its share of the last twelve months. Only earlier sales are
+    used. Products without a sale before a month are not forecast for it.
+    """
+    sold = sales.where("product_id IS NOT NULL AND order_date IS NOT NULL").groupBy("product_id", "order_month").agg(
+        F.coalesce(F.sum("order_quantity"), F.lit(0)).alias("units")
+    )
+    month = F.explode(F.array(*[F.lit(m) for m in months])).alias("forecast_month")
+    sold = sold.select("*", month).where("order_month <= forecast_month")
+    ago = F.months_between("forecast_month", "order_month").cast("int")
+
+    def units(first: int, last: int):
+        return F.coalesce(F.sum(F.when(ago.between(first, last), F.col("units"))), F.lit(0))
+
+    # One row per forecast month.
+    totals = sold.groupBy("forecast_month").agg(
+        units(1, 12).alias("year"), units(1, 1).alias("latest"), units(12, 12).alias("same_then"), units(13, 13).alias("before_then")
+    )
+    season = F.when((F.col("same_then") > 0) & (F.col("before_then") > 0), F.col("same_then") / F.col("before_then")).otherwise(1.0)
+    expected = F.when(F.col("year") > 0, F.greatest("latest", F.lit(0)) * season / F.col("year")).otherwise(0.0)
+    products = sold.groupBy("product_id", "forecast_month").agg(
+        F.max(ago).alias("first_sale"), F.greatest(units(1, 12), F.lit(0)).alias("share"), units(0, 0).cast("bigint").alias("actual")
+    )
+    over = F.last_day("forecast_month") < F.lit(run_date)
+    return products.where("first_sale > 0").join(totals.select("forecast_month", expected.alias("expected")), "forecast_month").select(
+        "product_id",
+        "forecast_month",
+        (F.col("share") * F.col("expected")).cast("double").alias("forecast_units"),
+        F.when(over, F.col("actual")).alias("actual_units"),
+    )

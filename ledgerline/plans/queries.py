@@ -7,6 +7,8 @@ its result is reproducible; the operators underneath take any ``RunParams``.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from ledgerline.operators import checks as C
 from ledgerline.operators import gold as G
 from ledgerline.operators import history as H
 from ledgerline.operators import incremental as I
+from ledgerline.operators import linking
 from ledgerline.operators import purchasing as U
 from ledgerline.operators import silver as S
 from ledgerline.params import DEFAULT_RUN_TS, RunParams
@@ -488,3 +491,18 @@ def supplier_profit_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_name_normalisation_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return U.category_name_normalisation_audit(_raw(spark, base_dir).product_category, silver_sales_fact(spark, base_dir))
+
+
+def linked_customer_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    s, store = _silver(spark, base_dir), _store(spark, "linked_accounts")
+
+    def settle(df: DataFrame) -> DataFrame:
+        return spark.read.parquet(store.stage("links", df).path)
+
+    return linking.linked_customer_accounts(s.customers, L.enriched_view(s), PARAMS, settle)
+
+
+def product_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next month's units per product, and the same forecast for the last full month as a test."""
+    months = [_dt.date(2024, 12, 1), _dt.date(2025, 1, 1)]
+    return U.product_demand_forecast(silver_sales_fact(spark, base_dir), months, PARAMS.run_date)
