@@ -1,7 +1,7 @@
 """Removing paragraphs that nearly repeat an earlier one, by MinHash and banding.
 
 A paragraph is a line. Its strings of five words give a MinHash signature, whose bands are keys:
-similar paragraphs agree in at least one band almost surely. Paragraphs that meet in a band are
+similar paragraphs agree in at least one band almost surely. All paragraphs that meet in a band are
 compared by the exact Jaccard similarity of their strings, and those that are similar are linked.
 Of each connected group the first paragraph of the corpus stays.
 """
@@ -9,19 +9,23 @@ Of each connected group the first paragraph of the corpus stays.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from .common import as_bytes, cut_lineage, slices, text_key
+from .common import as_bytes, cut_lineage, slices, stored, text_key
 from .components import connected_components
 
-_ROWS = 5
-#: In bands held by up to so many paragraphs, one unlike the centre is compared with all others.
-_FEW = 32
+_ROWS = 4
+#: About so many paragraphs, or strings, of one band are compared at once; larger bands are split.
+_PARAGRAPHS, _STRINGS = 1024, 1 << 20
+#: So many different strings are counted at once.
+_COLUMNS = 4096
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -62,110 +66,149 @@ def signatures(hashes: np.ndarray, starts: np.ndarray, bands: int) -> np.ndarray
     return np.stack(keys, 1)
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Add whether the paragraphs ``a`` and ``b`` of each pair are similar, and write the result."""
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    alike = shared >= similarity * (F.size("set_a") + F.size("set_b") - shared)
-    return cut_lineage(both.select(*pairs.columns, alike.alias("alike")))
-
-
-def near_copies(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5, least_words: int = 20, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def linked(sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """For each set, the number of the first one that it is connected to by links of this similarity."""
+    sizes = np.array([len(x) for x in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = times[column] > 1
+    owner, column = owner[common], (np.cumsum(times > 1) - 1)[column[common]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + _COLUMNS]))
+        holds = np.zeros((len(sets), int(column[part][-1]) - start + 1), np.float32)
+        holds[owner[part], column[part] - start] = 1
+        shared += holds @ holds.T
+    alike = shared >= similarity * (sizes[:, None] + sizes - shared.astype(np.float64)) - 1e-9
+    first = np.full(len(sets), -1)
+    for i in range(len(sets)):
+        reached = np.array([i]) if first[i] < 0 else np.array([], int)
+        while len(reached):
+            first[reached] = i
+            reached = np.flatnonzero(alike[reached].any(0) & (first < 0))
+    return first
+
+
+def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """Names and sets of each run of rows with equal ``key``, ``i`` and ``j``."""
+    group, names, sets = None, [], []
+    for batch in batches:
+        marks = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("key", "i", "j")], 1)
+        held, strings = batch.column("name").to_numpy(), batch.column("strings")
+        ends, values = strings.offsets.to_numpy(), strings.values.to_numpy()
+        for row, mark in enumerate(map(tuple, marks.tolist())):
+            if mark != group:
+                if len(names) > 1:
+                    yield np.array(names), sets
+                group, names, sets = mark, [], []
+            names.append(held[row])
+            # A copy, so that a kept set does not keep its whole batch.
+            sets.append(values[ends[row] : ends[row + 1]].copy())
+    if len(names) > 1:
+        yield np.array(names), sets
+
+
+def _links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Link similar paragraphs that share a band: ``a`` and ``b``, as few links as connect them.
+
+    ``members`` has ``key``, ``name`` and ``size``, the number of strings; ``sets`` has ``name`` and
+    ``strings``. Bands with the same members are compared once. A large band is split into parts,
+    and each two parts are compared in a group of their own.
+    """
+    marks = [F.bit_xor(F.xxhash64("name", F.lit(i))).alias(f"mark{i}") for i in (1, 2)]
+    bands = members.groupBy("key").agg(F.count("*").alias("n"), F.sum("size").alias("strings"), *marks)
+    bands = bands.groupBy("n", "strings", "mark1", "mark2").agg(F.min("key").alias("key"))
+    parts = F.ceil(F.greatest(F.col("n") / _PARAGRAPHS, F.col("strings") / _STRINGS)).cast("int")
+    placed = members.join(bands.select("key", parts.alias("parts")), "key")
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("name"), "parts").cast("int"))
+    others = F.sequence(F.lit(0), F.col("parts") - 1)
+    others = F.when(F.col("parts") == 1, others).otherwise(F.array_remove(others, F.col("part")))
+    placed = placed.select("key", "name", "part", F.explode(others).alias("other"))
+    placed = placed.select("key", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "name")
+    grouped = placed.join(sets, "name").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+
+    def compared(batches):
+        for names, found in _groups(batches):
+            first = linked(found, similarity)
+            later = first != np.arange(len(first))
+            if later.any():
+                yield pa.RecordBatch.from_arrays([pa.array(names[later]), pa.array(names[first[later]])], ["a", "b"])
+
+    return grouped.select("key", "i", "j", "name", "strings").mapInArrow(compared, "a bigint, b bigint")
+
+
+def near_copies(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5, least_words: int = 5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Find paragraphs that equal or nearly equal an earlier one.
 
     Paragraphs under ``least_words`` words are left alone; the others are compared in lower case
     (A-Z), words only. Earlier means by document id (NULL first), then by text for rows that share
     an id, then by place. Returns one row per input row: the id, ``n_removed`` and ``removed``, the
     numbers from 0 of the lines to remove, in order. Texts that are NULL or short have none, rows
-    equal in id and text lose the same lines, and other columns are ignored.
-
-    All paragraphs of a band are compared with its centre. If all are similar to it, the band is
-    done. Otherwise those that are not are compared with all others if the band is small, and
-    among themselves in the same way if it is large, until none is left. So a band held by many
-    copies never gives all their pairs. In a large band, a paragraph similar to the centre is not
-    compared with those that are not, so a link between these is found only if they also meet in
-    another band. Large bands of mostly dissimilar paragraphs take many rounds.
+    equal in id and text lose the same lines, an empty table gives no rows, and other columns are
+    ignored.
+
+    Equal paragraphs are one before any comparison. Different ones are compared with all others of
+    their bands, so no link between paragraphs that share a band is lost. A band held by very many
+    different paragraphs is compared part by part: memory stays bounded, but the time for it grows
+    with the square of their number.
     """
     bands, key = bands_for(similarity), text_key(F.col(text_column).cast("string"))
     chosen = docs.select(F.col(id_column).alias("id"), key.alias("hash"), F.col(text_column).cast("string").alias("text"))
     kind = chosen.schema["id"].dataType.simpleString()
 
-    def signed(batches):
+    def read(batches):
         seen: set[int] = set()
         for part in slices(batches, 2, most=4 << 20):
             rows, places, paragraphs = [], [], []
             for row, text in enumerate(as_bytes(part.column(2))):
                 for place, line in enumerate(text.lower().split(b"\n")):
                     words = line.split()
-                    if len(words) >= least_words:
+                    if len(words) >= max(1, least_words):
                         rows.append(row)
                         places.append(place)
                         paragraphs.append(words)
             if not rows:
                 continue
             names = [xxhash.xxh64_intdigest(b" ".join(p)) - (1 << 63) for p in paragraphs]
-            # A paragraph that this task has seen needs no second signature.
+            # The strings of a paragraph that this task has seen are there already.
             new = [i for i, name in enumerate(names) if name not in seen and not seen.add(name)]
-            keys = np.zeros((0, bands), np.int64)
+            sets = [None] * len(names)
             if new:
-                keys = signatures(*shingles([paragraphs[i] for i in new], shingle_words), bands)
-            sizes = np.zeros(len(names), np.int32)
-            sizes[new] = bands
+                hashes, starts = shingles([paragraphs[i] for i in new], shingle_words)
+                # Within the paragraphs of a band, 32 bits tell strings apart.
+                for i, x in zip(new, np.split((hashes >> np.uint64(32)).astype(np.uint32), starts[1:])):
+                    sets[i] = np.unique(x).view(np.int32)
             if len(seen) > 1_000_000:
                 seen.clear()
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(keys.ravel()))
             ids = part.select([0, 1]).take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*ids.columns, pa.array(places, pa.int32()), pa.array(names, pa.int64()), lists], ["id", "hash", "place", "name", "keys"])
+            yield pa.RecordBatch.from_arrays([*ids.columns, pa.array(places, pa.int32()), pa.array(names, pa.int64()), pa.array(sets, pa.list_(pa.int32()))], ["id", "hash", "place", "name", "strings"])
 
-    found = cut_lineage(chosen.mapInArrow(signed, f"id {kind}, hash bigint, place int, name bigint, keys array<bigint>"))
-    keyed = found.select("name", F.explode("keys").alias("key"))
-    held = keyed.groupBy("key").agg(F.min("name").alias("first"), F.max("name").alias("last")).where("first != last").select("key")
-    members = cut_lineage(keyed.join(held, "key", "left_semi").distinct())
+    def signed(batches):
+        for batch in batches:
+            strings = batch.column(1)
+            starts = strings.offsets.to_numpy()
+            hashes = strings.values.to_numpy()[starts[0] : starts[-1]].view(np.uint32).astype(np.uint64) * _FACTOR
+            keys = signatures(hashes, starts[:-1] - starts[0], bands)
+            names, sizes = (np.repeat(x, bands) for x in (batch.column(0).to_numpy(), np.diff(starts)))
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(keys.ravel()), pa.array(sizes, pa.int32())], ["name", "key", "size"])
+
+    found = stored(chosen.mapInArrow(read, f"id {kind}, hash bigint, place int, name bigint, strings array<int>"))
+    distinct = found.where("strings IS NOT NULL").select("name", "strings")
+    band = Window.partitionBy("key")
+    keyed = distinct.mapInArrow(signed, "name bigint, key bigint, size int")
+    met = keyed.withColumn("least", F.min("name").over(band)).withColumn("most", F.max("name").over(band)).where("least != most")
+    members = cut_lineage(met.select("key", "name", "size").distinct())
+    sets = distinct.join(members.select("name").distinct(), "name", "left_semi").dropDuplicates(["name"])
+    roots = connected_components(_links(members, sets, similarity)).toDF("name", "root")
 
     place = F.struct("id", "hash", "place")
-    one = found.select("name", place.alias("at")).join(members.select("name").distinct(), "name", "left_semi").groupBy("name").agg(F.min("at").alias("at"))
-    asked = one.groupBy("at.id", "at.hash").agg(F.collect_list(F.struct("name", "at.place")).alias("asked"))
-    same = F.col("d.id").eqNullSafe(F.col("a.id")) & (F.col("d.hash") == F.col("a.hash"))
-    fetched = chosen.alias("d").join(asked.alias("a"), same).select("text", "asked")
-
-    def sets_of(batches):
-        for part in slices(batches, 0, most=4 << 20):
-            names, found = [], []
-            for text, asked in zip(as_bytes(part.column(0)), part.column(1).to_pylist()):
-                lines = text.lower().split(b"\n")
-                names += [x["name"] for x in asked]
-                found += [lines[x["place"]].split() for x in asked]
-            hashes, starts = shingles(found, shingle_words)
-            # Within two paragraphs, 32 bits tell strings apart.
-            sets = [np.unique((x >> np.uint64(32)).astype(np.uint32)).view(np.int32) for x in np.split(hashes, starts[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(sets, pa.list_(pa.int32()))], ["name", "strings"])
-
-    sets = cut_lineage(fetched.mapInArrow(sets_of, "name bigint, strings array<int>").dropDuplicates(["name"]))
-    links = sets.select(F.col("name").alias("a"), F.col("name").alias("b")).where("false")
-    # The text that others were copied from shares the most bands with them, so it is the best centre.
-    crowds = members.groupBy("key").agg(F.count("*").alias("n"))
-    weights = members.join(crowds, "key").groupBy("name").agg(F.sum("n").alias("weight"))
-    members = cut_lineage(members.join(weights, "name").select("key", "name", "weight"))
-    while not members.isEmpty():
-        firsts = members.groupBy("key").agg(F.max(F.struct("weight", "name")).alias("centre"), F.count("*").alias("n"))
-        firsts = firsts.select("key", F.col("centre.name").alias("b"), "n")
-        stars = members.withColumnRenamed("name", "a").join(firsts, "key").where("a != b")
-        # A pair that meets in several bands is compared once.
-        stars = stars.groupBy("a", "b").agg(F.collect_list(F.struct("key", "n", "weight")).alias("bands"))
-        judged = _compared(stars, sets, similarity)
-        unlike = judged.where("NOT alike").select("a", F.inline("bands"))
-        pairs = unlike.where(F.col("n") <= _FEW).join(members.select("key", F.col("name").alias("b")), "key").where("a != b")
-        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        known = judged.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        others = _compared(pairs.join(known, ["a", "b"], "left_anti"), sets, similarity)
-        links = links.union(judged.union(others.select("a", "b", F.lit(None), "alike")).where("alike").select("a", "b"))
-        members = unlike.where(F.col("n") > _FEW).select("key", F.col("a").alias("name"), "weight")
-
-    roots = connected_components(links).toDF("name", "root")
     grouped = found.select("id", "hash", "place", "name").join(roots, "name", "left").withColumn("root", F.coalesce("root", "name"))
     firsts = grouped.groupBy("root").agg(F.min(place).alias("origin"), F.max(place).alias("latest")).where("origin < latest").drop("latest")
     later = grouped.join(firsts, "root").where(place > F.col("origin"))
     removed = later.groupBy("id", "hash").agg(F.sort_array(F.collect_set("place")).alias("removed"))
+    same = F.col("d.id").eqNullSafe(F.col("a.id")) & (F.col("d.hash") == F.col("a.hash"))
     both = chosen.select("id", "hash").alias("d").join(removed.alias("a"), same, "left")
     removed = F.coalesce("removed", F.array().cast("array<int>"))
     return both.select(F.col("d.id").alias(id_column), F.size(removed).cast("long").alias("n_removed"), removed.alias("removed"))

@@ -99,6 +99,34 @@ def test_near_copied_paragraphs(spark, texts):
     assert found[2] == [0] and found[4] == [0] and found[5] == [0] and found[1] == found[3] == found[6] == []
 
 
+def similar_paragraphs(docs, similarity=0.8):
+    """The lines to remove from each document, by comparing every two paragraphs."""
+    lines = [((i, place), x.lower().split()) for i, text in docs for place, x in enumerate(text.split("\n"))]
+    lines = [(at, {tuple(w[k : k + 5]) for k in range(len(w) - 4)}) for at, w in lines if len(w) > 4]
+    root = list(range(len(lines)))
+    for b in range(len(lines)):
+        for a in range(b):
+            if root[a] != root[b] and len(lines[a][1] & lines[b][1]) >= similarity * len(lines[a][1] | lines[b][1]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    return {i: [at[1] for k, (at, _) in enumerate(lines) if at[0] == i and root[k] != k] for i, _ in docs}
+
+
+@pytest.mark.parametrize("at_once", [1024, 40])
+def test_near_copied_paragraphs_equal_brute_force(spark, monkeypatch, at_once):
+    """Short lines, exact copies, and a crowd of edited copies of which only some are similar. All made up."""
+    monkeypatch.setattr(paragraph_dedup, "_PARAGRAPHS", at_once)
+    source, origin = random.Random(9), prose(40, 44).split()
+    docs = []
+    for i in range(150):
+        edited = list(origin)
+        for _ in range(source.choice([1, 1, 2])):
+            edited[source.choice([0, 1, 2, 20, 30, 41, 42, 43])] = source.choice("xyz")
+        docs.append((i, "\n".join([" ".join(edited), prose(300 + i % 70, 5 + i % 3), prose(500 + i, 4), "one two three"])))
+    found = {r.doc_id: r.removed for r in paragraph_dedup.near_copies(documents(spark, docs)).collect()}
+    assert found == similar_paragraphs(docs)
+
+
 def test_chains_of_similar_paragraphs_stay_connected(spark):
     """Each paragraph is similar to the one before it, but not to those further back."""
     words, other = prose(30, 60).split(), prose(31, 60).split()
