@@ -22,9 +22,9 @@ _WORDS = re.compile(r"\w+")
 _SEED_WORDS = 3
 
 
-def seeds_of(words: list[str]) -> list[tuple[str, ...]]:
-    """Every three words in a row; all words of a shorter text."""
-    n = min(_SEED_WORDS, len(words))
+def seeds_of(words: list[str], size: int = _SEED_WORDS) -> list[tuple[str, ...]]:
+    """Every ``size`` words in a row; all words of a shorter text."""
+    n = min(size, len(words))
     return list(zip(*(words[i:] for i in range(n)))) if n else []
 
 
@@ -55,10 +55,13 @@ def places_of_seeds(items: dict) -> dict[tuple, list[tuple]]:
 def matches(words: list[str], items: dict, seeds: dict[tuple, list[tuple]], least_score: float) -> dict:
     """The best alignment score of each item that the text holds. Each stretch of a text is aligned once with an item."""
     found, done, numbered = {}, {}, {}
-    own = seeds_of(words)
-    if seeds.keys().isdisjoint(own):
+    own = list(enumerate(seeds_of(words)))
+    # An item of one or two words is a shorter seed as a whole.
+    for size in {len(seed) for seed in seeds if len(seed) < min(_SEED_WORDS, len(words))}:
+        own += enumerate(seeds_of(words, size))
+    if seeds.keys().isdisjoint(seed for _, seed in own):
         return found
-    for at, seed in enumerate(own):
+    for at, seed in own:
         for item, place in seeds.get(seed, ()):
             size = len(items[item])
             slack = size // 3 + 2
@@ -79,31 +82,33 @@ def matches(words: list[str], items: dict, seeds: dict[tuple, list[tuple]], leas
     return found
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5, block: int = 20_000, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id") -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5, block: int = 20_000, block_chars: int = 20_000_000, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id") -> DataFrame:
     """Documents that hold a benchmark item, or an edited copy of one.
 
     Returns a row for each document and item whose alignment reaches ``least_score`` of that of a
     full copy: the id, the item's id and ``score``. Words are compared in lower case without
     punctuation. Items and texts that are NULL or have no word match nothing, repeated document
-    rows give one row, and other columns are ignored. Of items that share an id, one is used.
+    rows give one row, empty tables give none, and other columns are ignored. Of texts that share an
+    item id, each is searched and the best score counts.
 
-    The benchmark is worked off in blocks of about ``block`` items, each against all documents, so
-    what is sent to the tasks is bounded whatever the size of the benchmark.
+    The benchmark is worked off in blocks of about ``block`` items or ``block_chars`` characters, each
+    against all documents, so what is sent to the tasks is bounded whatever the size of the benchmark.
     """
     chosen = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).where("text IS NOT NULL")
-    wanted = benchmark.select(F.col(item_column).alias("item"), F.col(text_column).cast("string").alias("text")).dropna()
+    wanted = benchmark.select(F.col(item_column).alias("item"), F.col(text_column).cast("string").alias("text")).dropna().distinct()
     kind, item_kind = chosen.schema["id"].dataType.simpleString(), wanted.schema["item"].dataType.simpleString()
-    context, blocks = docs.sparkSession.sparkContext, -(-max(1, wanted.count()) // block)
+    n_items, n_chars = wanted.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    context, blocks = docs.sparkSession.sparkContext, max(1, -(-n_items // block), -(-n_chars // block_chars))
     results = []
     for number in range(blocks):
-        rows = wanted.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == number).orderBy("item", "text").collect()
-        items = {r["item"]: _WORDS.findall(r["text"].lower()) for r in rows}
+        rows = wanted.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == number).orderBy("item", "text").collect()
+        items = {(r["item"], i): _WORDS.findall(r["text"].lower()) for i, r in enumerate(rows)}
         shared = context.broadcast((items, places_of_seeds(items)))
 
         def aligned(batches, shared=shared):
             items, seeds = shared.value
             for part in slices(batches, 1):
-                hits = [(row, item, score) for row, text in enumerate(part.column(1).to_pylist()) for item, score in matches(_WORDS.findall(text.lower()), items, seeds, least_score).items()]
+                hits = [(row, item, score) for row, text in enumerate(part.column(1).to_pylist()) for (item, _), score in matches(_WORDS.findall(text.lower()), items, seeds, least_score).items()]
                 ids = part.column(0).take(pa.array([h[0] for h in hits], pa.int64()))
                 yield pa.RecordBatch.from_arrays([ids, pa.array([h[1] for h in hits], item_type), pa.array([h[2] for h in hits], pa.float64())], ["id", "item", "score"])
 

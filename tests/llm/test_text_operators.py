@@ -155,6 +155,42 @@ def test_every_copy_of_one_edited_benchmark_item_is_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, 7) for i in range(50)] and all(r.score == 0.85 for r in found)
 
 
+def best_alignment(item, words):
+    """Smith-Waterman score over the whole text, cell by cell, as a share of that of a full copy."""
+    above, best = [0] * (len(words) + 1), 0
+    for wanted in item:
+        row = [0]
+        for i, word in enumerate(words):
+            row.append(max(0, above[i] + (2 if word == wanted else -1), above[i + 1] - 1, row[i] - 1))
+        above, best = row, max(best, *row)
+    return best / (2 * len(item))
+
+
+def test_leaks_equal_full_alignment(spark):
+    """Copies with changed, missing and added words, short items, and two texts under one item id. All made up."""
+    source = random.Random(4)
+    items = [(i, prose(700 + i, 12 + i)) for i in range(8)] + [(7, prose(720, 25)), (8, "solo"), (9, "short pair"), (10, None), (11, "?!")]
+    docs = [(100, prose(800, 4000) + " " + items[0][1]), (101, "now a short, pair and solo"), (102, None), (103, ""), (104, items[1][1]), (104, items[1][1])]
+    for i in range(40):
+        words = source.choice(items[:9])[1].split()
+        for _ in range(source.randint(0, 4)):
+            at = source.randrange(len(words))
+            words[at : at + 1] = source.choice([["other"], [], [words[at], "more"]])
+        docs.append((i, f"{prose(900 + i, 20)} {' '.join(words)} {prose(950 + i, 20)}"))
+    want = {}
+    for i, text in docs:
+        for item, wanted in items:
+            words = (wanted or "").replace("?!", "").split()
+            score = best_alignment(words, (text or "").replace(",", "").split()) if words else 0
+            if score >= 0.5:
+                want[i, item] = max(score, want.get((i, item), 0))
+    for block in (20_000, 3):
+        table = spark.createDataFrame(items, "item_id bigint, text string")
+        found = decontamination.find_contamination(documents(spark, docs), table, block=block).collect()
+        assert {(r.doc_id, r.item_id): r.score for r in found} == want and len(found) == len(want)
+    assert decontamination.find_contamination(documents(spark, []), table).isEmpty()
+
+
 def test_pieces_restore_every_text(spark, texts):
     vocabulary = [bytes([b]) for b in range(256)] + [b"ab", b" ab", b"abc", b" ", b"cd", b"  "]
     tokenizer = piece_tokenizer.PieceTokenizer(vocabulary, [-9.0] * 256 + [-2.0, -1.5, -2.5, -3.0, -2.0, -4.0], list(range(256)))
