@@ -63,6 +63,25 @@ def test_a_short_repeated_line_goes_whatever_is_around_it(spark):
     assert found == {i: (False, 1, 9) if i else (True, 0, 0) for i in range(20)}
 
 
+def test_repeated_lines_equal_brute_force(spark):
+    """Lines of one to seven words, so that many runs of short lines repeat, too. All made up."""
+    source = random.Random(12)
+    pool = [prose(40 + i, 1 + i % 7) for i in range(14)] + [""]
+    docs = [(i, "\n".join(source.choices(pool, k=source.randint(1, 9)))) for i in range(40)]
+    seen, want = set(), {}
+    for i, text in docs:
+        lines = text.split("\n")
+        runs = [(a, b) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1) if len(" ".join(lines[a:b]).split()) >= 5]
+        gone = set()
+        for a, b in runs:
+            run = tuple(lines[a:b])
+            gone.update(range(a, b) if run in seen else ())
+            seen.add(run)
+        want[i] = "\n".join(x for at, x in enumerate(lines) if at not in gone)
+    found = line_dedup.remove_repeated_lines(documents(spark, docs), least_words=5).collect()
+    assert {r.doc_id: r.text for r in found} == want
+
+
 def test_fingerprints_and_groups(spark, texts):
     found = {r.doc_id: r for r in simhash.near_duplicates(documents(spark, texts)).collect()}
     words = prose(2, 120).encode().split()
@@ -200,6 +219,22 @@ def test_pieces_restore_every_text(spark, texts):
     assert Counter((r.doc_id, r.decoded) for r in found) == Counter((i, t or "") for i, t in odd)
 
 
+def test_no_other_cut_into_pieces_is_more_probable():
+    source = random.Random(3)
+    pieces = sorted({("".join(source.choices("abc", k=source.randint(1, 4)))).encode() for _ in range(30)} | {b" ", b" a", b" bc", b"  "})
+    scores = [-source.uniform(1, 9) for _ in pieces]
+    tokenizer = piece_tokenizer.PieceTokenizer([bytes([b]) for b in range(256)] + pieces, [-9.0] * 256 + scores, list(range(256)))
+    chances = dict(zip(pieces, scores))
+    for _ in range(200):
+        text = "".join(source.choices("abcd ", k=source.randint(1, 14))).encode()
+        whole, best = b" " + text, [0.0]
+        for end in range(1, len(whole) + 1):
+            cuts = [best[a] + chances[whole[a:end]] for a in range(end) if whole[a:end] in chances]
+            best.append(max([best[-1] + tokenizer.byte_score, *cuts]))
+        found = tokenizer.encode([text])[0].tolist()
+        assert abs(sum(tokenizer.byte_score if i < 256 else scores[i - 256] for i in found) - best[-1]) < 1e-6
+
+
 def test_word_scores_equal_their_formula(spark, texts):
     texts = [(i, t) for i, t in texts if i != 11]
     found = suffix_tree_lm.score_documents(documents(spark, texts), F.coalesce(F.col("doc_id") != 4, F.lit(False)), common_words=5).collect()
@@ -264,6 +299,11 @@ def test_languages_are_told_apart(spark):
     for r in language_id.identify(odd, model).collect():
         assert r.lang_pred == ("und" if r.doc_id >= 90 else ("aa", "bb")[r.doc_id % 2]) and 0 <= r.score <= 1
     assert language_id.identify(odd, language_id.train(docs.where("false"))).where("lang_pred != 'und'").count() == 0
+    assert language_id.identify(docs.where("false"), model).isEmpty()
+    # A very long text, twice, with columns named like those of the result.
+    rows = [(1, "strng wxyz qrst " * 40_000, "x", 2.0)] * 2 + [(2, "kato mira", None, None)]
+    clash = spark.createDataFrame(rows, "doc_id bigint, text string, lang_pred string, score double")
+    assert sorted((r.doc_id, r.lang_pred) for r in language_id.identify(clash, model).collect()) == [(1, "bb"), (1, "bb"), (2, "aa")]
 
 
 def test_article_text_without_the_page_around_it(spark):
