@@ -9,12 +9,11 @@ back, which cuts the lineage instead of recomputing the star join per report.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import lenient_timestamp, validate_window
@@ -40,6 +39,9 @@ GOLD_TABLES = (
     "daily_revenue",
 )
 
+#: Ids of the customers whose names and addresses were erased.
+ERASED = "erased_customers"
+
 # Storage layout per table. A low-cardinality leading key is followed by a
 # high-cardinality one so that range partitioning never puts all rows of one
 # status or tier into a single file.
@@ -79,13 +81,9 @@ class RunResult:
     checks: DataFrame | None = None
 
 
-def _staging(store: TableStore, label: str) -> str:
-    return f"{store.root}/staging/{label}-{uuid.uuid4().hex[:12]}"
-
-
 def _materialise(store: TableStore, df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the run's staging folder and read it back."""
-    path = _staging(store, label)
+    path = store.new_folder(f"staging/{label}-")
     df.write.parquet(path)
     return store.spark.read.parquet(path)
 
@@ -122,10 +120,14 @@ def _counts(spark: SparkSession, frames: Mapping[str, DataFrame]) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def _silver_tables(silver: L.Tables) -> dict[str, DataFrame]:
+def _silver_tables(silver: L.Tables, store: TableStore) -> dict[str, DataFrame]:
+    """The silver tables by name; customers whose data the store has erased stay without it."""
+    customers = silver.customers
+    if store.exists(ERASED):
+        customers = without_personal_data(customers, store.read(ERASED))
     return {
         "sales_fact": silver.sales,
-        "customers": silver.customers,
+        "customers": customers,
         "products": silver.products,
         "product_category": silver.product_category,
     }
@@ -145,7 +147,7 @@ def full_build(raw: L.Tables, store: TableStore, params: RunParams, run_checks:
     """Bronze → silver → enriched → gold, then the declared checks; all 11 tables commit together."""
     validate_window(params.start_date, params.end_date)
     bronze = L.bronze_layer(raw, params)
-    silver_staged = _stage_all(store, _silver_tables(L.silver_layer(bronze, params)))
+    silver_staged = _stage_all(store, _silver_tables(L.silver_layer(bronze, params), store))
     silver = _read_staged(store, silver_staged)
     enriched = _enriched_for_reports(store, silver)
     gold_staged = _stage_all(store, gold_frames(enriched, silver["customers"], params))
@@ -171,7 +173,7 @@ def full_build(raw: L.Tables, store: TableStore, params: RunParams, run_checks:
 
 def build_silver(raw: L.Tables, store: TableStore, params: RunParams) -> dict[str, DataFrame]:
     """Only the silver layer, committed as one unit."""
-    staged = _stage_all(store, _silver_tables(L.silver_layer(L.bronze_layer(raw, params), params)))
+    staged = _stage_all(store, _silver_tables(L.silver_layer(L.bronze_layer(raw, params), params), store))
     store.commit(list(staged.values()), tag=f"silver {params.run_ts}")
     return _read_staged(store, staged)
 
@@ -228,7 +230,7 @@ def incremental_build(raw: L.Tables, batch_raw: DataFrame, store: TableStore, pa
     validate_window(params.start_date, params.end_date)
     sales_snap = merge_sales_batch(batch_raw, store, params)
     silver = L.silver_layer(L.bronze_layer(raw, params), params)
-    dims = {k: v for k, v in _silver_tables(silver).items() if k != "sales_fact"}
+    dims = {k: v for k, v in _silver_tables(silver, store).items() if k != "sales_fact"}
     dim_staged = _stage_all(store, dims)
     stored = {"sales_fact": store.spark.read.parquet(sales_snap.path), **_read_staged(store, dim_staged)}
     enriched = _enriched_for_reports(store, stored)
@@ -297,6 +299,56 @@ def daily_revenue_window(store: TableStore, params: RunParams) -> DataFrame:
     return store.read("daily_revenue")
 
 
+def without_personal_data(customers: DataFrame, erased: DataFrame, load_ts: Column | None = None) -> DataFrame:
+    """Set name and email address to NULL in all rows of the ``erased`` customer ids.
+
+    These rows get the time ``load_ts``, if given; all others stay as they are.
+    """
+    marked = customers.join(erased.select("customer_id", F.lit(True).alias("_erased")), "customer_id", "left")
+    changed = {"customer_name": F.lit(None), "customer_email": F.lit(None)}
+    if load_ts is not None:
+        changed["load_ts"] = load_ts
+    return marked.select(*[F.when(F.col("_erased"), changed[c]).otherwise(F.col(c)).alias(c) if c in changed else c for c in customers.columns])
+
+
+@dataclass(frozen=True)
+class Erasure:
+    """The silver customers afterwards, and folders of earlier runs that still hold erased values."""
+
+    customers: DataFrame
+    remaining: list[str]
+
+
+def erase_cancelled_customers(store: TableStore, params: RunParams) -> Erasure:
+    """Erase the names and email addresses of cancelled customers from every stored table.
+
+    A customer with any cancelled row loses them in all rows. The two reports that show names are
+    rebuilt; revenue stays as it was. The erased ids are stored, and later builds keep these
+    customers' data out. Older versions are removed, as are intermediate copies, where this store
+    object has written them. Versions that other runs wrote are returned in ``remaining``, for
+    whoever is allowed to delete them. Tables can then no longer be read as of those commits.
+    """
+    customers = store.read("customers")
+    ids = customers.where("status = 'cancelled'").select("customer_id")
+    if store.exists(ERASED):
+        ids = ids.union(store.read(ERASED))
+    erased = store.stage(ERASED, ids.distinct())
+    changed = without_personal_data(customers, store.spark.read.parquet(erased.path), params.load_ts())
+    staged = {"customers": store.stage("customers", changed, CLUSTER_BY["customers"])}
+
+    tables = {name: store.read(name) for name in SILVER_TABLES} | _read_staged(store, staged)
+    enriched = L.enriched_view(L.Tables(*(tables[name] for name in SILVER_TABLES)))
+    staged |= _stage_all(store, {
+        "customer_segments": G.customer_segments(enriched, tables["customers"], params),
+        "flagged_orders": G.flagged_orders(enriched, params),
+    })
+    store.commit([erased, *staged.values()], tag=f"erase_cancelled_customers {params.run_ts}")
+
+    current = {snapshot.path for snapshot in staged.values()}
+    older = [s.path for name in staged for s in store.history(name) if s.path not in current]
+    return Erasure(store.read("customers"), store.remove([*older, *store.written("staging/sales_enriched-")]))
+
+
 QUARANTINE = "sales_quarantine"
 
 
@@ -317,7 +369,7 @@ def guarded_build(raw: L.Tables, store: TableStore, params: RunParams) -> DataFr
     sound = L.Tables(judged.where(passed).drop("failed_checks"), raw.customers, raw.products, raw.product_category)
     silver = L.silver_layer(L.bronze_layer(sound, params), params)
     held = _quarantined(judged.where(~passed), params)
-    staged = _stage_all(store, {**_silver_tables(silver), QUARANTINE: held})
+    staged = _stage_all(store, {**_silver_tables(silver, store), QUARANTINE: held})
     reports = _stage_reports(store, _read_staged(store, staged), params)
     store.commit([*staged.values(), *reports.values()], tag=f"guarded_build {params.run_ts}")
     return store.read(QUARANTINE)

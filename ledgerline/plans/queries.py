@@ -289,6 +289,13 @@ def silver_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.silver_refresh(raw, store, PARAMS.at("2025-01-06 07:00:00")).tables
 
 
+def customer_erasure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored customers after those who cancelled were erased from the tables of a full build."""
+    store = _store(spark, "customer_erasure")
+    P.full_build(_raw(spark, base_dir), store, PARAMS, run_checks=False)
+    return P.erase_cancelled_customers(store, PARAMS.at(NEXT_RUN_TS)).customers
+
+
 def guarded_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the reports from sound sales rows only and return the quarantined ones."""
     held = P.guarded_build(_raw(spark, base_dir), _store(spark, "guarded_build"), PARAMS)

@@ -12,7 +12,8 @@ any file system Spark can read (HDFS, object stores, local disk). Each commit ha
 folder of its own in it, so commits made at the same time do not disturb each other,
 but two of them may get the same number: for tables that are replaced, the store
 assumes one writer at a time. Older snapshots are kept, which also allows reading a
-table as of an earlier commit; they are never deleted by this code.
+table as of an earlier commit. Only ``remove`` deletes folders, and only those that the
+same store object has written.
 """
 
 from __future__ import annotations
@@ -82,6 +83,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log_path = f"{self.root}/commits"
+        self._written: list[str] = []
 
     # -- commit log ---------------------------------------------------------
     def log(self) -> DataFrame:
@@ -132,10 +134,30 @@ class TableStore:
     # -- writes -------------------------------------------------------------
     def stage(self, table_name: str, df: DataFrame, cluster_by: Sequence[str] = (), files: int | None = None) -> Snapshot:
         """Write ``df`` to a new snapshot folder; nothing reads it until it is committed."""
-        path = f"{self.root}/tables/{table_name}/{uuid.uuid4().hex}"
+        path = self.new_folder(f"tables/{table_name}/")
         clustered_writer(df, cluster_by, files).parquet(path)
         return Snapshot(table_name, path)
 
+    def new_folder(self, prefix: str) -> str:
+        """The path of a new folder for this object to write; ``prefix`` says where under the root."""
+        path = f"{self.root}/{prefix}{uuid.uuid4().hex}"
+        self._written.append(path)
+        return path
+
+    def written(self, prefix: str) -> list[str]:
+        """Folders under this prefix that this object has written and not removed."""
+        return [path for path in self._written if path.startswith(f"{self.root}/{prefix}")]
+
+    def remove(self, paths: Sequence[str]) -> list[str]:
+        """Delete those of ``paths`` that this object has written itself, and return the others."""
+        wanted = set(paths)
+        own = [path for path in self._written if path in wanted]
+        for path in own:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self._written.remove(path)
+        return sorted(wanted.difference(own))
+
     def commit(self, snapshots: Sequence[Snapshot], tag: str | None = None) -> int:
         """Publish staged snapshots together with one new entry in the commit log."""
         if not snapshots:
