@@ -52,33 +52,36 @@ def places_of_seeds(items: dict) -> dict[tuple, list[tuple]]:
     return dict(places)
 
 
-def matches(words: list[str], items: dict, seeds: dict[tuple, list[tuple]], least_score: float) -> dict:
-    """The best alignment score of each item that the text holds. Each stretch of a text is aligned once with an item."""
+def matches(words: list[str], items: dict, seeds: dict[tuple, list[tuple]], short: tuple[int, ...], least_score: float) -> dict:
+    """The best alignment score of each item that the text holds. Each stretch of a text is aligned once with an item.
+
+    ``short`` has the lengths of those items that are too short for a full seed.
+    """
     found, done, numbered = {}, {}, {}
-    own = list(enumerate(seeds_of(words)))
+    longest = min(_SEED_WORDS, len(words))
     # An item of one or two words is a shorter seed as a whole.
-    for size in {len(seed) for seed in seeds if len(seed) < min(_SEED_WORDS, len(words))}:
-        own += enumerate(seeds_of(words, size))
-    if seeds.keys().isdisjoint(seed for _, seed in own):
-        return found
-    for at, seed in own:
-        for item, place in seeds.get(seed, ()):
-            size = len(items[item])
-            slack = size // 3 + 2
-            start = at - place
-            if abs(start - done.get(item, start - 2 * slack)) < slack // 2 or found.get(item) == 1.0:
-                continue
-            done[item] = start
-            if item not in numbered:
-                numbered[item] = {w: i for i, w in enumerate(items[item])}
-            numbers = numbered[item]
-            passage = [numbers.get(w, -1) for w in words[max(0, start - slack) : start + size + slack]]
-            # No alignment scores more than the share of the item's words that can be matched at all.
-            if len(passage) - passage.count(-1) < least_score * size:
-                continue
-            score = align(np.array([numbers[w] for w in items[item]]), np.array(passage))
-            if score >= least_score:
-                found[item] = max(score, found.get(item, 0.0))
+    for length in (*(n for n in short if n < longest), longest):
+        own = seeds_of(words, length)
+        if seeds.keys().isdisjoint(own):
+            continue
+        for at, seed in enumerate(own):
+            for item, place in seeds.get(seed, ()):
+                size = len(items[item])
+                slack = size // 3 + 2
+                start = at - place
+                if abs(start - done.get(item, start - 2 * slack)) < slack // 2 or found.get(item) == 1.0:
+                    continue
+                done[item] = start
+                if item not in numbered:
+                    numbered[item] = {w: i for i, w in enumerate(items[item])}
+                numbers = numbered[item]
+                passage = [numbers.get(w, -1) for w in words[max(0, start - slack) : start + size + slack]]
+                # No alignment scores more than the share of the item's words that can be matched at all.
+                if len(passage) - passage.count(-1) < least_score * size:
+                    continue
+                score = align(np.array([numbers[w] for w in items[item]]), np.array(passage))
+                if score >= least_score:
+                    found[item] = max(score, found.get(item, 0.0))
     return found
 
 
@@ -103,12 +106,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_score: float
     for number in range(blocks):
         rows = wanted.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == number).orderBy("item", "text").collect()
         items = {(r["item"], i): _WORDS.findall(r["text"].lower()) for i, r in enumerate(rows)}
-        shared = context.broadcast((items, places_of_seeds(items)))
+        short = tuple({len(words) for words in items.values() if 0 < len(words) < _SEED_WORDS})
+        shared = context.broadcast((items, places_of_seeds(items), short))
 
         def aligned(batches, shared=shared):
-            items, seeds = shared.value
+            items, seeds, short = shared.value
             for part in slices(batches, 1):
-                hits = [(row, item, score) for row, text in enumerate(part.column(1).to_pylist()) for (item, _), score in matches(_WORDS.findall(text.lower()), items, seeds, least_score).items()]
+                hits = [(row, item, score) for row, text in enumerate(part.column(1).to_pylist()) for (item, _), score in matches(_WORDS.findall(text.lower()), items, seeds, short, least_score).items()]
                 ids = part.column(0).take(pa.array([h[0] for h in hits], pa.int64()))
                 yield pa.RecordBatch.from_arrays([ids, pa.array([h[1] for h in hits], item_type), pa.array([h[2] for h in hits], pa.float64())], ["id", "item", "score"])
 
