@@ -8,11 +8,12 @@ from ledgerline.functions.casts import (
     lenient_timestamp,
 )
 from ledgerline.functions.dates import date_range_filter, period_start, validate_window
-from ledgerline.functions.keys import surrogate_key
+from ledgerline.functions.keys import full_key, short_key, surrogate_key
 
 __all__ = [
     "date_range_filter",
     "exact_ratio",
+    "full_key",
     "lenient_date",
     "lenient_decimal",
     "lenient_integer",
@@ -22,6 +23,7 @@ __all__ = [
     "rounded_mean",
     "rounded_ratio",
     "safe_divide",
+    "short_key",
     "surrogate_key",
     "validate_window",
 ]
