@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions import lenient_date, lenient_decimal, lenient_timestamp, pct
+from ledgerline.functions import full_key, lenient_date, lenient_decimal, lenient_timestamp, pct, short_key
 from ledgerline.functions.arith import money
 from ledgerline.operators.incremental import high_water_mark
 from ledgerline.sources.raw import ACCEPTED_PAYMENT_METHODS
@@ -95,14 +95,17 @@ def unmatched_sales_impact(sales: DataFrame, products: DataFrame, categories: Da
     counted once however many dimension rows match it.
     """
 
-    def keys_of(df: DataFrame, key: str, flag: str) -> DataFrame:
-        return df.select(key).distinct().withColumn(flag, F.lit(True))
+    def short(key: str, source_id: str) -> Column:
+        return short_key(key, source_id).alias(key)
+
+    def keys_of(df: DataFrame, key: str, source_id: str, flag: str) -> DataFrame:
+        return df.select(short(key, source_id)).distinct().withColumn(flag, F.lit(True))
 
     s = join_hot_key(
-        sales.select("order_month", "order_sk", "product_sk", "customer_sk", "order_amount")
-        .join(keys_of(products, "product_sk", "has_product"), "product_sk", "left")
-        .join(keys_of(categories, "product_sk", "has_category"), "product_sk", "left"),
-        keys_of(customers, "customer_sk", "has_customer"), "customer_sk", "left", spread_by="order_sk",
+        sales.select("order_month", short("order_sk", "order_id"), short("product_sk", "product_id"), short("customer_sk", "customer_id"), "order_amount")
+        .join(keys_of(products, "product_sk", "product_id", "has_product"), "product_sk", "left")
+        .join(keys_of(categories, "product_sk", "product_id", "has_category"), "product_sk", "left"),
+        keys_of(customers, "customer_sk", "customer_id", "has_customer"), "customer_sk", "left", spread_by="order_sk",
     )
     no_p = F.col("has_product").isNull()
     no_c = F.col("has_category").isNull()
