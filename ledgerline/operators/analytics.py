@@ -162,10 +162,10 @@ def cancelled_customer_orders(sales: DataFrame, customers: DataFrame) -> DataFra
     cancelled = customers.where((F.col("status") == "cancelled") & F.col("valid_to").isNotNull()).select(
         "customer_id", "valid_to"
     )
-    s = sales.where(F.col("order_date").isNotNull()).select("order_id", "order_sk", "customer_id", "order_date", "order_amount")
-    return s.join(cancelled, "customer_id", "inner").where(F.col("order_date") > F.col("valid_to")).select(
-        "order_id", "order_sk", "customer_id", "order_date", "valid_to", "order_amount"
-    )
+    order_key = short_key("order_sk", "order_id").alias("order_sk")
+    s = sales.where(F.col("order_date").isNotNull()).select("order_id", order_key, "customer_id", "order_date", "order_amount")
+    late = join_hot_key(s, cancelled, "customer_id", "inner", spread_by="order_sk").where(F.col("order_date") > F.col("valid_to"))
+    return late.select("order_id", full_key("order_sk", "order_id").alias("order_sk"), "customer_id", "order_date", "valid_to", "order_amount")
 
 
 def late_rows_behind_watermark(batch_raw: DataFrame, target: DataFrame, watermark_col: str = "created_at") -> DataFrame:
