@@ -56,7 +56,8 @@ STREAM_COLUMNS = S.SILVER_SALES_COLUMNS + ("promo_code",)
 
 def _latest_per_key(df: DataFrame) -> DataFrame:
     w = Window.partitionBy("order_sk").orderBy(F.col(SEQ).desc_nulls_last())
-    return df.select("*", F.row_number().over(w).alias("_rn")).where(F.col("_rn") == 1).drop("_rn")
+    last = S.compact_sales(df).select("*", F.row_number().over(w).alias("_rn")).where(F.col("_rn") == 1).drop("_rn")
+    return S.expand_sales(last)
 
 
 def _day_sums(rows: DataFrame, sign: int = 1) -> DataFrame:
