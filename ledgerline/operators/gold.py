@@ -6,16 +6,18 @@ distinct non-NULL ``order_sk``, and an average order value is the mean of the
 non-NULL amounts. Money and percentages are rounded half away from zero to two
 places from unrounded figures.
 
-Distinct order counts are computed in two steps: first one row per (group, order)
-with that order's partial sums, then the group totals. The first step shuffles on
-the order key, which spreads evenly even when one group (a hot customer or a
-best-selling product) holds a large share of the rows; the second step combines
-map-side, so a hot group never gathers its raw rows into one task.
+Most orders have one enriched row, which can be counted as it is; only orders with
+several rows must be told apart. ``mark_repeated_orders`` finds these with one
+shuffle on the order key, which spreads evenly even when one group (a hot customer
+or a best-selling product) holds a large share of the rows. A report then adds up
+single orders map-side and keeps one row per (group, order) for the others only, so
+neither its shuffle nor a task's memory grows with the sales. Several reports of the
+same rows can share the marks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import date_range_filter, exact_ratio, pct, rounded_mean, validate_window
@@ -23,8 +25,38 @@ from ledgerline.functions.arith import money
 from ledgerline.params import RunParams
 
 
+#: Whether further rows may have the same ``order_sk``.
+REPEATED = "order_is_repeated"
+
+
+def _single() -> Column:
+    return ~F.col(REPEATED) & F.col("order_sk").isNotNull()
+
+
+def _repeated_order() -> Column:
+    return F.when(F.col(REPEATED), F.col("order_sk"))
+
+
+def mark_repeated_orders(enriched: DataFrame) -> DataFrame:
+    """Add whether an order has several rows; rows that are marked already stay as they are."""
+    if REPEATED in enriched.columns:
+        return enriched
+    return enriched.withColumn(REPEATED, F.count(F.lit(1)).over(Window.partitionBy("order_sk")) > 1)
+
+
 def _per_order(df: DataFrame, keys: list[str], **aggs) -> DataFrame:
-    return df.groupBy(*keys, "order_sk").agg(*[expr.alias(name) for name, expr in aggs.items()])
+    """One row per group and repeated order, and one for all single orders of a group.
+
+    The latter has a NULL ``order_sk`` and the number of its orders in ``single_orders``.
+    """
+    return mark_repeated_orders(df).groupBy(*keys, _repeated_order().alias("order_sk")).agg(
+        F.count_if(_single()).alias("single_orders"), *[expr.alias(name) for name, expr in aggs.items()]
+    )
+
+
+def _order_count() -> Column:
+    """The distinct orders of a group of ``_per_order`` rows."""
+    return F.count("order_sk") + F.sum("single_orders")
 
 
 def revenue_by_category_monthly(enriched: DataFrame, params: RunParams) -> DataFrame:
@@ -42,7 +74,7 @@ def revenue_by_category_monthly(enriched: DataFrame, params: RunParams) -> DataF
     )
     g = per_order.groupBy(*keys).agg(
         F.sum("rev").alias("rev"),
-        F.count("order_sk").alias("total_orders"),
+        _order_count().alias("total_orders"),
         F.sum("units").alias("units"),
         F.sum("n_amount").alias("n_amount"),
     )
@@ -69,11 +101,12 @@ def revenue_edge_cases(enriched: DataFrame, params: RunParams) -> DataFrame:
         keys,
         rev=F.sum("order_amount"),
         zero=F.max(F.col("order_quantity") == 0),
+        single_zero=F.count_if(_single() & (F.col("order_quantity") == 0)),
     )
     g = per_order.groupBy(*keys).agg(
-        F.count("order_sk").alias("orders_by_method"),
+        _order_count().alias("orders_by_method"),
         F.sum("rev").alias("rev"),
-        F.count(F.when(F.col("zero") & F.col("order_sk").isNotNull(), 1)).alias("zero_quantity_orders"),
+        (F.count_if(F.col("zero") & F.col("order_sk").isNotNull()) + F.sum("single_zero")).alias("zero_quantity_orders"),
     )
     cell = Window.partitionBy("order_month", "category_name")
     return g.select(
@@ -93,7 +126,7 @@ def customer_totals(enriched: DataFrame) -> DataFrame:
     """Lifetime revenue and distinct orders per trimmed ``customer_id`` of the enriched view."""
     per_order = _per_order(enriched, ["customer_id"], rev=F.sum("order_amount"))
     return per_order.groupBy("customer_id").agg(
-        F.count("order_sk").alias("total_orders"),
+        _order_count().alias("total_orders"),
         F.sum("rev").alias("total_purchase_amount"),
     )
 
@@ -133,11 +166,11 @@ def payment_analysis(enriched: DataFrame, params: RunParams) -> DataFrame:
     sum of the per-method counts. A rollup gives both from one pass over the sales;
     the window that hands the total to each method sees one row per method.
     """
-    g = enriched.rollup("payment_method").agg(
+    g = mark_repeated_orders(enriched).rollup("payment_method").agg(
         F.grouping("payment_method").alias("is_total"),
         F.sum("order_amount").alias("rev"),
         F.count("order_amount").alias("n_amount"),
-        F.countDistinct("order_sk").alias("total_orders"),
+        (F.countDistinct(_repeated_order()) + F.count_if(_single())).alias("total_orders"),
     )
     total = lambda c: F.max(F.when(F.col("is_total") == 1, F.col(c))).over(Window.partitionBy())
     return (
@@ -194,7 +227,7 @@ def seasonal_patterns(enriched: DataFrame, params: RunParams) -> DataFrame:
     per_order = _per_order(enriched, ["category_name", "order_month"], rev=F.sum("order_amount"))
     monthly = per_order.groupBy("category_name", "order_month").agg(
         F.sum("rev").alias("monthly"),
-        F.count("order_sk").alias("total_orders"),
+        _order_count().alias("total_orders"),
     )
     category = Window.partitionBy("category_name")
     stats = monthly.select(
@@ -255,7 +288,7 @@ def daily_revenue(enriched: DataFrame, params: RunParams) -> DataFrame:
     per_order = _per_order(windowed, ["order_date"], rev=F.sum("order_amount"), n_amount=F.count("order_amount"))
     g = per_order.groupBy("order_date").agg(
         F.sum("rev").alias("rev"),
-        F.count("order_sk").alias("total_orders"),
+        _order_count().alias("total_orders"),
         F.sum("n_amount").alias("n_amount"),
     )
     return g.select(
