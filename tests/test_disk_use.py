@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline.params import RunParams
 from ledgerline.plans import pipeline as P
 from ledgerline.plans.store import TableStore, brief_shuffles
+from ledgerline.sources.landing import read_csv_files, write_csv_files
 from ledgerline.sources.raw import SALES_COLUMNS
 from tests.fixture import SALES_ROWS, frame, raw_tables
 
@@ -45,3 +46,10 @@ def test_builds_leave_no_staged_copies(spark, scratch_dir):
     P.full_build(raw, store, params, run_checks=False)
     P.incremental_build(raw, frame(spark, SALES_ROWS[:1], SALES_COLUMNS), store, params.at("2025-01-07 06:00:00"))
     assert not list(Path(store.root).glob("staging/*"))
+
+
+def test_exported_files_are_compressed(spark, scratch_dir):
+    table = frame(spark, SALES_ROWS[:1] * 2000, SALES_COLUMNS).coalesce(1)
+    write_csv_files(table, f"{scratch_dir}/csv")
+    assert sum(file.stat().st_size for file in Path(scratch_dir).glob("csv/part-*")) < 20_000
+    assert read_csv_files(spark, f"{scratch_dir}/csv").count() == 2000
