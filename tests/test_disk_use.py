@@ -48,6 +48,16 @@ def test_builds_leave_no_staged_copies(spark, scratch_dir):
     assert not list(Path(store.root).glob("staging/*"))
 
 
+def test_drop_file_loads_leave_no_staged_copies(spark, scratch_dir):
+    params = RunParams(run_ts="2025-01-06 06:00:00")
+    store = TableStore(spark, f"{scratch_dir}/landing")
+    P.full_build(raw_tables(spark, sales=SALES_ROWS[:2]), store, params, run_checks=False)
+    line = "O9,P1,C1,2024-05-01,10.00,1,paypal,0,0,2024-05-01 10:00:00"  # made up for the test
+    lines = spark.createDataFrame([("a.csv", 1, ",".join(SALES_COLUMNS)), ("a.csv", 2, line)], "file_name string, line_number bigint, line string")
+    assert P.landing_build(lines, store, params.at("2025-01-07 06:00:00")).first().merged_orders == 1
+    assert not list(Path(store.root).glob("staging/*"))
+
+
 def test_exported_files_are_compressed(spark, scratch_dir):
     table = frame(spark, SALES_ROWS[:1] * 2000, SALES_COLUMNS).coalesce(1)
     write_csv_files(table, f"{scratch_dir}/csv")
