@@ -48,6 +48,14 @@ def test_builds_leave_no_staged_copies(spark, scratch_dir):
     assert not list(Path(store.root).glob("staging/*"))
 
 
+def test_guarded_loads_leave_no_staged_copies(spark, scratch_dir):
+    params, raw = RunParams(run_ts="2025-01-06 06:00:00"), raw_tables(spark, sales=SALES_ROWS[:2])
+    store = TableStore(spark, f"{scratch_dir}/guarded")
+    P.guarded_build(raw, store, params)
+    P.quarantine_release(frame(spark, SALES_ROWS[:1], SALES_COLUMNS), store, params.at("2025-01-07 06:00:00"))
+    assert not list(Path(store.root).glob("staging/*"))
+
+
 def test_drop_file_loads_leave_no_staged_copies(spark, scratch_dir):
     params = RunParams(run_ts="2025-01-06 06:00:00")
     store = TableStore(spark, f"{scratch_dir}/landing")
