@@ -38,7 +38,7 @@ from ledgerline.functions.arith import money
 from ledgerline.operators import bronze as B
 from ledgerline.operators import silver as S
 from ledgerline.params import TS_FORMAT, RunParams
-from ledgerline.plans.store import Snapshot, TableStore
+from ledgerline.plans.store import Snapshot, TableStore, write_table
 from ledgerline.sources.raw import SALES_COLUMNS, raw_schema
 
 SEQ = "arrival_seq"
@@ -240,7 +240,7 @@ def replay_changes(changes: DataFrame, table_root: str, batches: int = 3) -> Sal
     part = F.pmod(F.xxhash64(SEQ), F.lit(2))
     for number in range(2):
         folder = f"{incoming}/part-{number}"
-        changes.where(part == number).repartition(SEQ).write.parquet(folder)
+        write_table(changes.where(part == number).repartition(SEQ), folder)
         files = spark.read.parquet(folder).select("_metadata.file_path").distinct().count()
         query = start_sales_stream(spark, f"{incoming}/part-*", table_root, checkpoint, max_files_per_trigger=-(-files // batches) or None)
         while query.isActive and not table.has_open_changes():
