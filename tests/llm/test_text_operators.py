@@ -246,6 +246,14 @@ def test_word_scores_equal_their_formula(spark, texts):
     assert all(r.score < 0 for r in found)
 
 
+def test_scores_do_not_depend_on_how_many_words_are_sent_to_tasks(spark, texts):
+    few, all_words = (
+        sorted((r.doc_id or 0, r.n_tokens, round(r.score, 6)) for r in suffix_tree_lm.score_documents(documents(spark, texts), F.coalesce(F.col("doc_id") != 4, F.lit(False)), common_words=n).collect())
+        for n in (2, 200_000)
+    )
+    assert few == all_words
+
+
 def test_quality_counts_equal_brute_force(spark, texts):
     texts = [*texts, (30, "a b c d e f g h i " * 3 + "#x# \n#x# \n"), (31, "one two three four five six seven eight")]
     labels = spark.createDataFrame([(1, 1)], "doc_id bigint, quality int")
