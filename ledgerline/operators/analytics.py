@@ -16,23 +16,13 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import full_key, lenient_date, lenient_decimal, lenient_timestamp, pct, short_key
 from ledgerline.functions.arith import money
+from ledgerline.operators.hot_keys import join_hot_key
 from ledgerline.operators.incremental import high_water_mark
 from ledgerline.sources.raw import ACCEPTED_PAYMENT_METHODS
 
 TIER_ORDER = ("Low Value", "Medium Value", "High Value")
 
 
-def join_hot_key(rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: str, parts: int = 16) -> DataFrame:
-    """Join ``rows`` with a ``lookup`` when single values of ``key`` hold a large share of the rows.
-
-    Rows of one key go to up to ``parts`` tasks, told apart by a hash of ``spread_by``, and
-    each lookup row is sent to all of them. The result is that of a plain join.
-    """
-    part = F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int")
-    copies = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return rows.withColumn("_part", part).join(copies, [key, "_part"], how).drop("_part")
-
-
 def _tier_rank(c: Column) -> Column:
     return F.when(c == TIER_ORDER[2], 3).when(c == TIER_ORDER[1], 2).when(c == TIER_ORDER[0], 1)
 

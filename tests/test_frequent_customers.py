@@ -1,10 +1,16 @@
-"""One customer with very many orders does not fill one task."""
+"""One customer or product with very many orders does not fill one task."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
 
 from ledgerline.operators import analytics as A
+from ledgerline.operators import bronze as B
+from ledgerline.operators import silver as S
+from ledgerline.params import RunParams
+from ledgerline.plans import layers as L
+from ledgerline.sources.raw import SALES_COLUMNS
+from tests.fixture import SALES_ROWS, frame, raw_tables
 
 
 def test_late_orders_of_one_customer_are_spread(spark):
@@ -26,3 +32,43 @@ def test_late_orders_of_one_customer_are_spread(spark):
             spark.conf.set(name, value)
     assert {r.order_sk for r in rows} == {r.order_sk for r in sales.collect()} and len(rows) == 400
     assert len({r.task for r in rows}) > 1
+
+
+def _without_help(spark, job):
+    """What ``job`` returns when Spark neither broadcasts a side of a join nor splits large partitions."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        return job()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_sales_of_one_customer_and_product_are_spread(spark):
+    # Made up for the test: 200 orders of one product by one customer.
+    params = RunParams(run_ts="2025-01-06 06:00:00")
+    sales = frame(spark, [(f"O{i}",) + SALES_ROWS[0][1:] for i in range(200)], SALES_COLUMNS)
+    silver = L.silver_layer(L.bronze_layer(raw_tables(spark), params), params)
+    tables = L.Tables(S.silver_sales_fact(B.bronze(sales, params), params), silver.customers, silver.products, silver.product_category)
+    rows = _without_help(spark, lambda: L.enriched_view(tables).select("order_id", "customer_name", "product_name", "category_name", F.spark_partition_id().alias("task")).collect())
+    assert {r.order_id for r in rows} == {f"O{i}" for i in range(200)} and len(rows) == 200
+    assert {(r.customer_name, r.product_name, r.category_name) for r in rows} == {("Ada Example", "Example Book 1", "Books")}
+    assert len({r.task for r in rows}) > 1
+
+
+def test_products_known_to_one_table_keep_their_values(spark):
+    # Made up for the test: P2 has only a name, P3 only a category, and P1 two categories.
+    params = RunParams(run_ts="2025-01-06 06:00:00")
+    category = raw_tables(spark).product_category.first()
+    raw = raw_tables(
+        spark, sales=[(f"O{i}", f"P{i}") + SALES_ROWS[0][2:] for i in (1, 2, 3, 4)],
+        products=[("P1", "One", "CAT1"), ("P2", "Two", "CAT1")],
+        categories=[tuple(category), ("P1", "CAT2", "Sports") + tuple(category)[3:], ("P3",) + tuple(category)[1:]],
+    )
+    enriched = L.enriched_view(L.silver_layer(L.bronze_layer(raw, params), params))
+    assert sorted(map(tuple, enriched.select("order_id", "product_name", "category_name").collect())) == [
+        ("O1", "One", "Books"), ("O1", "One", "Sports"), ("O2", "Two", "Unknown"), ("O3", "Unknown Product", "Books"), ("O4", "Unknown Product", "Unknown"),
+    ]
