@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.arith import money
 from ledgerline.operators.gold import customer_tier
+from ledgerline.operators.hot_keys import join_hot_key
 from ledgerline.params import RunParams
 
 
@@ -48,8 +49,8 @@ def linked_customer_accounts(customers: DataFrame, enriched: DataFrame, params:
     roots = smallest_reachable(links, settle).select(F.col("node").alias("customer_id"), F.col("root").alias("group_id"))
     groups = settle(ids.join(roots, "customer_id", "left").withColumn("group_id", F.coalesce("group_id", "customer_id")))
 
-    orders = enriched.groupBy("customer_id", "order_sk").agg(F.sum("order_amount").alias("amount"))
-    orders = orders.join(groups, "customer_id").groupBy("group_id", "order_sk").agg(F.sum("amount").alias("amount"))
+    sales = join_hot_key(enriched.select("customer_id", "order_sk", "order_amount"), groups, "customer_id", "inner", spread_by="order_sk", parts=8)
+    orders = sales.groupBy("group_id", "order_sk").agg(F.sum("order_amount").alias("amount"))
     spend = orders.groupBy("group_id").agg(F.count("*").alias("orders"), money(F.sum("amount")).alias("amount"))
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size")).join(spend, "group_id", "left")
     total = F.coalesce("amount", F.lit(0).cast("decimal(38,2)"))

@@ -516,7 +516,7 @@ def linked_customer_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     def settle(df: DataFrame) -> DataFrame:
         return spark.read.parquet(store.stage("links", df).path)
 
-    return linking.linked_customer_accounts(s.customers, L.enriched_view(s), PARAMS, settle)
+    return linking.linked_customer_accounts(s.customers, L.enriched_view(s, short_keys=True), PARAMS, settle)
 
 
 def product_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import analytics as A
 from ledgerline.operators import bronze as B
+from ledgerline.operators import linking
 from ledgerline.operators import silver as S
 from ledgerline.params import RunParams
 from ledgerline.plans import layers as L
@@ -72,3 +73,12 @@ def test_products_known_to_one_table_keep_their_values(spark):
     assert sorted(map(tuple, enriched.select("order_id", "product_name", "category_name").collect())) == [
         ("O1", "One", "Books"), ("O1", "One", "Sports"), ("O2", "Two", "Unknown"), ("O3", "Unknown Product", "Books"), ("O4", "Unknown Product", "Unknown"),
     ]
+
+
+def test_linked_accounts_spread_a_frequent_customer(spark):
+    # Ids, addresses and amounts are made up for the test.
+    customers = spark.createDataFrame([("C1", "a@example.test"), ("C2", "a@example.test")], "customer_id string, customer_email string")
+    sales = spark.range(50).select(F.lit("C1").alias("customer_id"), F.concat(F.lit("O"), F.col("id") % 40).alias("order_sk"), F.lit(2).cast("decimal(18,2)").alias("order_amount"))
+    linked = linking.linked_customer_accounts(customers, sales, RunParams(run_ts="2025-01-06 06:00:00"), lambda df: df.localCheckpoint())
+    assert sorted((r.customer_id, r.group_id, r.total_orders, int(r.total_purchase_amount)) for r in linked.collect()) == [("C1", "C1", 40, 100), ("C2", "C1", 40, 100)]
+    assert "_part" in linked._jdf.queryExecution().toString()
