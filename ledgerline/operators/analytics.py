@@ -235,15 +235,21 @@ def payment_method_mapping_audit(raw_sales: DataFrame) -> DataFrame:
 
 
 def duplicate_order_revenue(sales: DataFrame) -> DataFrame:
-    """Trimmed order ids held by several silver rows, with their distinct, summed and largest amounts."""
-    per_amount = sales.groupBy("order_id", "order_amount").agg(F.count(F.lit(1)).alias("n"))
+    """Trimmed order ids held by several silver rows, with their distinct, summed and largest amounts.
+
+    Nearly all ids have one row. These are dropped after one sort by id, which can spill, so that
+    only the others take room in the hash tables of the sums.
+    """
+    n_rows = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
+    repeated = sales.select("order_id", "order_amount", n_rows.alias("n_rows")).where("n_rows >= 2")
+    per_amount = repeated.groupBy("order_id", "order_amount").agg(F.count(F.lit(1)).alias("n"))
     g = per_amount.groupBy("order_id").agg(
         F.sum("n").alias("n_rows"),
         F.count("order_amount").alias("distinct_amounts"),
         F.sum(F.col("order_amount") * F.col("n")).alias("summed"),
         F.max("order_amount").alias("max_amount"),
     )
-    return g.where(F.col("n_rows") >= 2).select(
+    return g.select(
         "order_id",
         F.col("n_rows").cast("bigint"),
         F.col("distinct_amounts").cast("bigint"),

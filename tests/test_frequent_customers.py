@@ -82,3 +82,12 @@ def test_linked_accounts_spread_a_frequent_customer(spark):
     linked = linking.linked_customer_accounts(customers, sales, RunParams(run_ts="2025-01-06 06:00:00"), lambda df: df.localCheckpoint())
     assert sorted((r.customer_id, r.group_id, r.total_orders, int(r.total_purchase_amount)) for r in linked.collect()) == [("C1", "C1", 40, 100), ("C2", "C1", 40, 100)]
     assert "_part" in linked._jdf.queryExecution().toString()
+
+
+def test_repeated_orders_are_found_with_one_shuffle(spark):
+    # Ids and amounts are made up for the test.
+    rows = [("O1", 1), ("O1", 1), ("O1", None), ("O2", 5), (None, 3), (None, 4)]
+    sales = spark.createDataFrame(rows, "order_id string, order_amount int").withColumn("order_amount", F.col("order_amount").cast("decimal(18,2)"))
+    repeated = A.duplicate_order_revenue(sales)
+    assert {(r.order_id, r.n_rows, r.distinct_amounts, int(r.summed_amount), int(r.max_amount)) for r in repeated.collect()} == {("O1", 3, 1, 2, 1), (None, 2, 2, 7, 4)}
+    assert _without_help(spark, lambda: A.duplicate_order_revenue(sales)._jdf.queryExecution().executedPlan().toString()).count("Exchange hashpartitioning") == 1
